@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-_BASE_ORDER = ("envelopes", "audit_events", "service_logs", "metric_records", "datanode_flush")
+_BASE_ORDER = ("envelopes", "audit_events", "service_logs", "metric_records", "datanode_flush",
+               "rejects")
 
 
 def _read(name: str) -> str:

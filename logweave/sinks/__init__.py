@@ -6,10 +6,12 @@ from logweave.sinks.writers import (
     bulk_ndjson_lines,
     flush_table_rows,
     publish_action_count,
+    read_search_files,
     search_index_documents,
     write_jdbc,
     write_search,
     write_search_bulk,
+    write_search_files,
     write_topic,
 )
 
@@ -19,9 +21,11 @@ __all__ = [
     "bulk_ndjson_lines",
     "flush_table_rows",
     "publish_action_count",
+    "read_search_files",
     "search_index_documents",
     "write_jdbc",
     "write_search",
     "write_search_bulk",
+    "write_search_files",
     "write_topic",
 ]

@@ -120,6 +120,29 @@ def write_search(documents: DataFrame, index: str = "log_test/running_log", node
     writer.save(index)
 
 
+SEARCH_DOCUMENT_DDL = (
+    "doc_id STRING, host STRING, path STRING, time STRING, start_time BIGINT, level STRING, "
+    "thread_name STRING, class_name STRING, line_number STRING, information STRING, "
+    "extra_information STRING"
+)
+
+
+def write_search_files(documents: DataFrame, path: str) -> None:
+    """Append documents with their ``doc_id`` as JSON lines to ``path``.
+
+    The offline stand-in for an index: a document rewritten after a retry
+    carries the same id and the same fields, so reading the folder keyed by
+    id (``read_search_files``) gives each document once.
+    """
+    (documents.select(document_id().alias("doc_id"), *DOCUMENT_FIELDS)
+     .write.mode("append").json(path))
+
+
+def read_search_files(spark, path: str) -> DataFrame:
+    """Documents of a folder written by ``write_search_files``, one per ``doc_id``."""
+    return spark.read.schema(SEARCH_DOCUMENT_DDL).json(path).dropDuplicates(["doc_id"])
+
+
 def bulk_ndjson_lines(documents: DataFrame, index: str = "log_test") -> DataFrame:
     """Bulk-load text: per record identity an action line, then its source line.
 
