@@ -126,25 +126,44 @@ def split_first_line(body: Column) -> dict[str, Column]:
 # runs to the blank run before the next field name, so values keep inner
 # spaces; proto ends at the next blank.  Groups 1..8 in field order.
 AUDIT_FIELDS = ("allowed", "ugi", "ip", "cmd", "src", "dst", "perm", "proto")
-AUDIT_BODY_PATTERN = (
-    r"(?s)allowed=(.*?)[ \t]+ugi=(.*?)[ \t]+ip=/(.*?)[ \t]+cmd=(.*?)[ \t]+src=(.*?)"
+_AUDIT_CORE = (
+    r"allowed=(.*?)[ \t]+ugi=(.*?)[ \t]+ip=/(.*?)[ \t]+cmd=(.*?)[ \t]+src=(.*?)"
     r"[ \t]+dst=(.*?)[ \t]+perm=(.*?)[ \t]+proto=([^ \t]*)"
 )
+AUDIT_BODY_PATTERN = "(?s)" + _AUDIT_CORE
+# The whole first line rewritten to its eight values joined by NUL, in one pass.
+_AUDIT_WHOLE = "(?s)^.*?" + _AUDIT_CORE + ".*$"
+_NUL = "\u0000"
+_AUDIT_REBUILD = _NUL.join(f"${g}" for g in range(1, 9))
 BAD_AUDIT_BODY = "bad_audit_body"
 
 
-def audit_body_fields(information: Column) -> dict[str, Column]:
+def audit_body_joined(information: Column) -> Column:
+    """The eight audit values of the first line joined by NUL; the line itself when absent."""
+    return F.regexp_replace(information, _AUDIT_WHOLE, _AUDIT_REBUILD)
+
+
+def audit_body_fields(information: Column, joined: Column) -> dict[str, Column]:
     """The audit fields found in the first line after the header.
 
-    ``allowed`` is a boolean from ``true``/``false`` in any case; ``error`` is
+    ``joined`` is the projected ``audit_body_joined`` of ``information``.
+    Values are read from it in one pass; a line whose values themselves
+    contain NUL falls back to one extraction per field.  ``allowed`` is a
+    boolean from ``true``/``false`` in any case; ``error`` is
     ``bad_audit_body`` when the fields are absent or ``allowed`` is another
     word.  ``ip`` loses its required leading slash; the text ``null`` stays.
     """
-    out = {name: F.regexp_extract(information, AUDIT_BODY_PATTERN, i + 1)
-           for i, name in enumerate(AUDIT_FIELDS)}
+    parts = F.split(joined, _NUL)
+    found = joined != information
+    single_pass = F.size(parts) == F.lit(len(AUDIT_FIELDS))
+    out = {}
+    for i, name in enumerate(AUDIT_FIELDS):
+        out[name] = (F.when(~found, F.lit(""))
+                     .when(single_pass, F.get(parts, i))
+                     .otherwise(F.regexp_extract(information, AUDIT_BODY_PATTERN, i + 1)))
     allowed_text = F.lower(out["allowed"])
     out["allowed"] = (F.when(allowed_text == F.lit("true"), F.lit(True))
                       .when(allowed_text == F.lit("false"), F.lit(False)))
-    # Without a match every group is '', so a NULL allowed covers both faults.
+    # Without a match every value is '', so a NULL allowed covers both faults.
     out["error"] = F.when(out["allowed"].isNull(), F.lit(BAD_AUDIT_BODY))
     return out

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logweave.functions.loglines import (
     AUDIT_FIELDS,
     audit_body_fields,
+    audit_body_joined,
     header_columns,
     parse_header,
     split_first_line,
@@ -51,7 +52,8 @@ def check_audit_lines(envelopes: DataFrame, tz: str = "UTC",
         head["error"].alias("__head_error"),
         lines["information"].alias("__info"),
     )
-    body = audit_body_fields(F.col("__info"))
+    staged = staged.select("*", audit_body_joined(F.col("__info")).alias("__joined"))
+    body = audit_body_fields(F.col("__info"), F.col("__joined"))
     prior = F.col("__prior") if has_error else F.lit(None).cast("string")
     error = F.coalesce(prior, F.col("__head_error"), body["error"])
     cols = [c for c in (envelopes.columns if carry is None else carry) if c != "error"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logweave.functions.timecols import duration_ms, window_start_ms
 from logweave.operators.audit import only_allowed
 from logweave.operators.records import IDENTITY
-from logweave.operators.sequence import with_previous, with_running_max_before, with_segment_start
+from logweave.operators.sequence import sessionize, with_running_max_before
 
 HOUR_MS = 3_600_000
 # Sketch precision for approximate distinct counts: 2^12 registers, about
@@ -121,19 +121,15 @@ def user_activity_sessions(audit: DataFrame, gap: str = "30 minutes",
 
     Copies of a record count once.  A hot identity (a service user doing a
     large share of all actions) is scanned in ``bucket`` slices of time; see
-    ``logweave.operators.sequence``.  The final per-session counts use
-    partial aggregation, so a long busy session is not one task's work.
+    ``logweave.operators.sequence.sessionize``.  The final per-session counts
+    use partial aggregation, so a long busy session is not one task's work.
     """
     gap_ms, bucket_ms = duration_ms(gap), duration_ms(bucket)
-    events = audit.select("topic", "partition", "offset", "ugi", "time").dropDuplicates(IDENTITY)
-    order = ["time", "topic", "partition", "offset"]
+    events = audit.select("topic", "partition", "offset", "ugi", "time")
     slot = F.floor(F.col("time") / F.lit(bucket_ms))
-    prev = with_previous(events, ["ugi"], order, slot, ["time"])
-    flagged = prev.select("*", (F.col("prev_time").isNull()
-                                | (F.col("time") - F.col("prev_time") >= F.lit(gap_ms))).alias("__start"))
-    sessions = with_segment_start(flagged, ["ugi"], order, slot, "__start", "time",
-                                  alias="session_start_ms")
-    return (sessions.groupBy("ugi", "session_start_ms")
+    sessions = sessionize(events, ["ugi"], "time", gap_ms, slot,
+                          tie_break=["topic", "partition", "offset"], identity=IDENTITY)
+    return (sessions.groupBy("ugi", F.col("session_start").alias("session_start_ms"))
             .agg(F.max("time").alias("session_last_ms"), _count().alias("actions"))
             .select("ugi", "session_start_ms", "session_last_ms", "actions"))
 
@@ -147,13 +143,12 @@ def late_audit_events(audit: DataFrame, delay: str = "10 minutes", bucket: str =
     maximum is computed per arrival ``bucket`` plus a prefix over buckets.
     """
     delay_ms, bucket_ms = duration_ms(delay), duration_ms(bucket)
-    events = (audit.select("topic", "partition", "offset", "event_time", "arrival_time")
-              .dropDuplicates(IDENTITY)
-              .select("*", F.unix_micros("event_time").alias("__event_us"),
-                      F.unix_micros("arrival_time").alias("__arrival_us")))
+    events = audit.select("topic", "partition", "offset", "event_time", "arrival_time",
+                          F.unix_micros("event_time").alias("__event_us"),
+                          F.unix_micros("arrival_time").alias("__arrival_us"))
     slot = F.floor(F.col("__arrival_us") / F.lit(bucket_ms * 1000))
-    marked = with_running_max_before(events, ["__arrival_us", "partition", "offset"], slot,
-                                     "__event_us", alias="__max_before")
+    marked = with_running_max_before(events, ["__arrival_us", "partition", "offset", "topic"], slot,
+                                     "__event_us", alias="__max_before", identity=IDENTITY)
     watermark = F.col("__max_before") - F.lit(delay_ms * 1000)
     return (marked.where(F.col("__event_us") < watermark)
             .select("topic", "partition", "offset", "event_time", "arrival_time",

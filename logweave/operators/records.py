@@ -30,20 +30,24 @@ def resent_records(records: DataFrame) -> DataFrame:
     One row per ``topic, value`` seen under two or more distinct
     ``partition, offset`` pairs, with ``copies`` and first/last arrival.
 
-    The value is hashed (xxhash64) to group candidates, so the shuffle keys
-    are small; candidates are then confirmed by comparing the values
-    themselves, and hash collisions cannot merge different values.
+    Values can be large, so the first pass shuffles only identities and a
+    64-bit hash of each value to find candidate hashes; only records whose
+    hash is a candidate carry their value into the final grouping, which
+    compares the values themselves (a hash collision cannot merge two
+    different values).
     """
-    values = (records.where(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
-              .select("topic", "partition", "offset", "timestamp", "value",
-                      F.xxhash64("value").alias("__h")))
-    per_record = values.dropDuplicates(IDENTITY)
-    candidates = (per_record.groupBy("topic", "__h")
+    present = records.where(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
+    hashed = present.select("topic", "partition", "offset", F.xxhash64("value").alias("__h"))
+    candidates = (hashed.dropDuplicates(IDENTITY)
+                  .groupBy("topic", "__h")
                   .agg(F.count(F.lit(1)).alias("__n"))
                   .where(F.col("__n") > F.lit(1))
                   .select("topic", "__h"))
-    return (per_record.join(candidates, ["topic", "__h"], "left_semi")
-            .groupBy("topic", "value")
+    hits = (present.select("topic", "partition", "offset", "timestamp", "value",
+                           F.xxhash64("value").alias("__h"))
+            .join(candidates, ["topic", "__h"], "left_semi")
+            .dropDuplicates(IDENTITY))
+    return (hits.groupBy("topic", "value")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("timestamp").alias("first_arrival"),
                  F.max("timestamp").alias("last_arrival"))

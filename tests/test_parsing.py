@@ -209,3 +209,10 @@ def test_routes_label_only_listed_topics(spark):
     got = sorted((r["topic"], r["family"]) for r in E.route_families(env, routes).collect())
     assert got == [("hdfs_audit", "audit"), ("hdfs_log", "running")]
     assert [r["topic"] for r in E.route_families(env, routes, "audit").collect()] == ["hdfs_audit"]
+
+
+def test_audit_value_holding_the_internal_separator(spark):
+    # Made-up identity containing a NUL character, to exercise the slow path.
+    body = BODY.replace("ugi=u1 (auth:SIMPLE)", "ugi=u\u00001 (auth:SIMPLE)")
+    row = audit_rows(spark, [body])[0]
+    assert row["error"] is None and row["ugi"] == "u\u00001 (auth:SIMPLE)" and row["cmd"] == "open"
