@@ -112,19 +112,44 @@ def only_allowed(audit: DataFrame) -> DataFrame:
     return audit.where(F.col("allowed"))
 
 
-def action_count(audit: DataFrame) -> DataFrame:
-    """One row: ``actions``, all audit events (0 for empty input)."""
-    return audit.agg(F.count(F.lit(1)).alias("actions"))
+def tumbling(df: DataFrame, width: str = "10 seconds", watermark: str | None = None,
+             time_col: str = "event_time") -> DataFrame:
+    """``df`` with ``window_start_ms``: the start of its fixed ``width`` window of ``time_col``.
+
+    With ``watermark`` (for streams) late rows are bounded by that delay and
+    window state is dropped once the watermark passes it.
+    """
+    if watermark is not None:
+        df = df.withWatermark(time_col, watermark)
+    return df.withColumn("__window", F.window(F.col(time_col), width))
+
+
+def _per_window(df: DataFrame, keys, aggs, window: str) -> DataFrame:
+    grouped = tumbling(df, window).groupBy("__window", *keys).agg(*aggs)
+    return grouped.select(F.unix_millis(F.col("__window.start")).alias("window_start_ms"),
+                          *[c for c in grouped.columns if c != "__window"])
 
 
-def success_count(audit: DataFrame) -> DataFrame:
-    """One row: ``allowed_actions``, events with ``allowed`` true (0 for empty input)."""
-    return audit.agg(F.count_if(F.col("allowed")).alias("allowed_actions"))
+def action_count(audit: DataFrame, window: str | None = None) -> DataFrame:
+    """``actions``: all audit events; one row (0 for empty input), or one per ``window``."""
+    aggs = [F.count(F.lit(1)).alias("actions")]
+    return audit.agg(*aggs) if window is None else _per_window(audit, [], aggs, window)
 
 
-def command_counts(audit: DataFrame) -> DataFrame:
-    """Allowed events per ``cmd``; a command only ever denied has no row."""
-    return only_allowed(audit).groupBy("cmd").agg(F.count(F.lit(1)).alias("n"))
+def success_count(audit: DataFrame, window: str | None = None) -> DataFrame:
+    """``allowed_actions``: events with ``allowed`` true; one row, or one per ``window``."""
+    aggs = [F.count_if(F.col("allowed")).alias("allowed_actions")]
+    return audit.agg(*aggs) if window is None else _per_window(audit, [], aggs, window)
+
+
+def command_counts(audit: DataFrame, window: str | None = None) -> DataFrame:
+    """Allowed events per ``cmd`` (and per ``window`` when given).
+
+    A command only ever denied has no row.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    allowed = only_allowed(audit)
+    return allowed.groupBy("cmd").agg(*aggs) if window is None else _per_window(allowed, ["cmd"], aggs, window)
 
 
 def _window_col(event_time_col: str, width: str):

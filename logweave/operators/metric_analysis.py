@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.timecols import duration_ms, window_start_ms
+from logweave.operators.metrics import typed_metrics
 from logweave.operators.records import IDENTITY
 from logweave.operators.sequence import with_previous
 
@@ -98,6 +99,33 @@ def latest_flush_per_host(flush: DataFrame) -> DataFrame:
                     F.col("__l.partition").alias("partition"), F.col("__l.offset").alias("offset")))
 
 
+# RPC metrics of interest: (pair name, column, kind, default).
+RPC_FIELDS = (
+    ("RpcQueueTimeAvgTime", "queue_time", "double", None),
+    ("RpcProcessingTimeAvgTime", "processing_time", "double", None),
+    ("CallQueueLength", "call_queue_length", "long", None),
+)
+
+
+def rpc_latency_hourly(metrics: DataFrame) -> DataFrame:
+    """Per shipping host and hour: RPC samples, mean queue and processing time, longest call queue.
+
+    Reads ``rpc.rpc`` records of every metrics file.  Missing or malformed
+    values are left out of the means (NaN too) and the maximum.
+    """
+    rpc = metrics.where(F.col("record_name") == F.lit("rpc.rpc"))
+    typed = typed_metrics(rpc, RPC_FIELDS, ["host", "timestamp"], strict=False)
+
+    def mean(col):
+        return F.avg(F.when(~F.isnan(col), col))
+
+    return (typed.groupBy("host", window_start_ms(F.col("timestamp"), HOUR_MS).alias("hour_start_ms"))
+            .agg(F.count(F.lit(1)).alias("samples"),
+                 mean(F.col("queue_time")).alias("mean_queue_time"),
+                 mean(F.col("processing_time")).alias("mean_processing_time"),
+                 F.max("call_queue_length").alias("max_call_queue_length")))
+
+
 def arrival_lag_by_topic(events: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
     """Per topic: records, late records, and the largest and smallest arrival lag.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import audit as A
 from logweave.operators import audit_analysis as AA
-from logweave.plans.tables import audit_events_of
+from logweave.operators import yarn as Y
+from logweave.plans.tables import AUDIT, audit_events_of, records
 
 
 def audit_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,3 +114,13 @@ def user_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_audit_events(spark: SparkSession, base_dir: str) -> DataFrame:
     events = audit_events_of(spark, base_dir, keep=["arrival_time"])
     return AA.late_audit_events(events, "10 minutes")
+
+
+def yarn_audit_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed resource-manager audit events of the audit topics."""
+    return Y.yarn_audit_events_from_records(records(spark, base_dir, AUDIT))
+
+
+def yarn_operation_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resource-manager requests per operation and result."""
+    return Y.yarn_operation_outcomes(Y.yarn_audit_events_from_records(records(spark, base_dir, AUDIT)))

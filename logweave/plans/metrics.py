@@ -77,3 +77,8 @@ def arrival_lag_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
         "topic", "partition", "offset", F.col("timestamp").alias("event_ms"),
         F.unix_millis("arrival_time").alias("arrival_ms"))
     return MA.arrival_lag_by_topic(audit.unionByName(metrics), 60_000)
+
+
+def rpc_latency_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RPC queue and processing time per host and hour."""
+    return MA.rpc_latency_hourly(metric_records_of(spark, base_dir))

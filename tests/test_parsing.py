@@ -216,3 +216,16 @@ def test_audit_value_holding_the_internal_separator(spark):
     body = BODY.replace("ugi=u1 (auth:SIMPLE)", "ugi=u\u00001 (auth:SIMPLE)")
     row = audit_rows(spark, [body])[0]
     assert row["error"] is None and row["ugi"] == "u\u00001 (auth:SIMPLE)" and row["cmd"] == "open"
+
+
+def test_counts_per_window_sum_to_totals(spark, data_dir):
+    from logweave.plans.tables import audit_events_of
+    events = audit_events_of(spark, f"{data_dir}/sf0.001")
+    per_window = A.action_count(events, "1 hour").agg(F.sum("actions")).collect()[0][0]
+    assert per_window == A.action_count(events).collect()[0][0]
+    allowed = A.success_count(events, "1 hour").agg(F.sum("allowed_actions")).collect()[0][0]
+    by_cmd = A.command_counts(events, "1 hour")
+    assert by_cmd.columns == ["window_start_ms", "cmd", "n"]
+    assert by_cmd.agg(F.sum("n")).collect()[0][0] == allowed == A.success_count(events).collect()[0][0]
+    assert sorted(tuple(r) for r in by_cmd.collect()) == \
+        sorted(tuple(r) for r in A.windowed_command_counts(events, "1 hour").collect())
