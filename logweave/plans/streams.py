@@ -8,6 +8,7 @@ delivered.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +89,8 @@ def all_flows_app(spark: SparkSession, base_dir: str) -> DataFrame:
         rejects_path = f"{root}/rejects/{name}"
         try:
             rejected = spark.read.parquet(rejects_path).count()
-        except Exception:
+        except AnalysisException:
+            # No batch of this flow had a reject, so its reject folder was never made.
             rejected = 0
         rows.append((name, records_in, outputs[name].count(), rejected))
     return spark.createDataFrame(rows, "flow STRING, records_in BIGINT, rows_out BIGINT, rows_rejected BIGINT")

@@ -6,6 +6,7 @@ from logweave.sinks.writers import (
     bulk_ndjson_lines,
     flush_table_rows,
     publish_action_count,
+    publish_stream,
     read_search_files,
     search_index_documents,
     write_jdbc,
@@ -21,6 +22,7 @@ __all__ = [
     "bulk_ndjson_lines",
     "flush_table_rows",
     "publish_action_count",
+    "publish_stream",
     "read_search_files",
     "search_index_documents",
     "write_jdbc",

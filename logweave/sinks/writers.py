@@ -91,6 +91,33 @@ def write_topic(feed: DataFrame, topic: str = "hdfs_audit_test", bootstrap_serve
     messages.write.mode("append").parquet(path)
 
 
+def publish_stream(feed: DataFrame, topic: str, checkpoint: str, bootstrap_servers: str | None = None,
+                   path: str | None = None, trigger: str = "10 seconds", available_now: bool = False,
+                   **options):
+    """Publish a streaming ``value`` column to ``topic`` with a NULL key; returns the query.
+
+    With ``bootstrap_servers`` Spark's Kafka sink writes the messages and a
+    delivery failure fails the micro-batch; otherwise each micro-batch is
+    appended to the topic folder ``path``.  The checkpoint makes a restart
+    resume after the last committed batch.
+    """
+    messages = feed.select(F.lit(None).cast("string").alias("key"),
+                           F.col("value").cast("string").alias("value"))
+    if bootstrap_servers:
+        writer = (messages.writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
+        for key, value in options.items():
+            writer = writer.option(key, value)
+    else:
+        if path is None:
+            raise ValueError("publish_stream needs bootstrap_servers or a path")
+        writer = messages.writeStream.foreachBatch(
+            lambda batch, batch_id: write_topic(batch, topic, path=path))
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def search_index_documents(documents: DataFrame) -> DataFrame:
     """Documents keyed by ``doc_id``, one per record identity.
 

@@ -124,3 +124,17 @@ def test_stream_dedup_keeps_one_copy(spark):
     q = G.dedup_stream(stream_of(spark, src), f"{work}/out", f"{work}/ck", "10 minutes")
     q.awaitTermination()
     assert spark.read.parquet(f"{work}/out").count() == 2
+
+
+def test_publish_stream_writes_each_value_once(spark):
+    from logweave.sinks import publish_stream
+    work = tempfile.mkdtemp(prefix="publish-")
+    src = f"{work}/in"
+    rows = record_rows([envelope("a"), envelope("b")])
+    write_file(spark, rows, src, 0)
+    feed = stream_of(spark, src).select(F.col("value"))
+    publish_stream(feed, "t", f"{work}/ck", path=f"{work}/topic", available_now=True).awaitTermination()
+    write_file(spark, record_rows([envelope("c")], start_offset=5), src, 1)
+    publish_stream(feed, "t", f"{work}/ck", path=f"{work}/topic", available_now=True).awaitTermination()
+    got = sorted(r["value"] for r in spark.read.parquet(f"{work}/topic").collect())
+    assert got == sorted([envelope("a"), envelope("b"), envelope("c")])
