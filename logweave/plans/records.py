@@ -18,8 +18,12 @@ def _union(frames):
 
 
 def all_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The three record tables as one record table (topics never overlap)."""
-    return _union([records(spark, base_dir, t) for t in RECORD_TABLES])
+    """The three record tables as one record table (topics never overlap).
+
+    These jobs only group raw records, so the input is not spread first: the
+    grouping shuffle spreads the work.
+    """
+    return _union([records(spark, base_dir, t, spread_input=False) for t in RECORD_TABLES])
 
 
 def read_topics(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -141,4 +141,5 @@ def read_topics(spark: SparkSession, topics: Iterable[str], path: str | None = N
     if stream:
         return read_records_stream(spark, path, topics,
                                    options.get("maxFilesPerTrigger"))
-    return read_records(spark, path, topics)
+    # Records are passed on as read: no parsing here that needs spreading.
+    return read_records(spark, path, topics, spread_input=False)
