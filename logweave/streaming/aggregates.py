@@ -99,3 +99,36 @@ def audit_count_batches(records: DataFrame, checkpoint: str, counts_path: str,
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def latest_flush_stream(flush: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True,
+                        trigger: str = "10 seconds") -> StreamingQuery:
+    """Maintain the latest flush row per data node over a stream of flush rows.
+
+    Spark's state store keeps one row per host name: the greatest
+    ``(timestamp, partition, offset)`` seen, so a late sample with an older
+    timestamp never replaces a newer one.  Each micro-batch appends the
+    hosts whose row changed, tagged with ``batch_id``, to ``sink_path``;
+    ``current_rows`` folds them into the current-state table.
+    """
+    latest = F.max(F.struct("timestamp", "partition", "offset", "flush_nanos_num_ops",
+                            "flush_nanos_avg_time"))
+    state = flush.groupBy("hostname").agg(latest.alias("__l"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("hostname", "__l.*").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("append").parquet(sink_path))
+
+    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def current_rows(updates: DataFrame) -> DataFrame:
+    """Current-state table from emitted updates: per host name, the row of the latest batch."""
+    latest = F.max(F.struct("batch_id", "timestamp", "partition", "offset", "flush_nanos_num_ops",
+                            "flush_nanos_avg_time"))
+    return (updates.groupBy("hostname").agg(latest.alias("__l"))
+            .select("hostname", "__l.timestamp", "__l.flush_nanos_num_ops", "__l.flush_nanos_avg_time",
+                    "__l.partition", "__l.offset"))

@@ -138,3 +138,21 @@ def test_publish_stream_writes_each_value_once(spark):
     publish_stream(feed, "t", f"{work}/ck", path=f"{work}/topic", available_now=True).awaitTermination()
     got = sorted(r["value"] for r in spark.read.parquet(f"{work}/topic").collect())
     assert got == sorted([envelope("a"), envelope("b"), envelope("c")])
+
+
+def test_latest_flush_state_keeps_the_newest_sample(spark):
+    from logweave.operators.metrics import metric_records_from_records, datanode_flush
+    work = tempfile.mkdtemp(prefix="latest-")
+    path = "/var/log/hadoop-metrics-datanode.out"
+
+    def rows(stamps, start):
+        return record_rows([envelope(f"{ts} dfs.datanode: Hostname=dn1, FlushNanosNumOps={ts % 97}", path=path)
+                            for ts in stamps], topic="hdfs_jmx", start_offset=start)
+
+    src = f"{work}/in"
+    write_file(spark, rows([1000, 3000], 0), src, 0)
+    write_file(spark, rows([2000], 10), src, 1)  # a late, older sample
+    flush = datanode_flush(metric_records_from_records(stream_of(spark, src)))
+    G.latest_flush_stream(flush, f"{work}/out", f"{work}/ck").awaitTermination()
+    current = G.current_rows(spark.read.parquet(f"{work}/out")).collect()
+    assert [(r["hostname"], r["timestamp"], r["offset"]) for r in current] == [("dn1", 3000, 1)]
