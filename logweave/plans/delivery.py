@@ -47,7 +47,8 @@ def write_flush_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("topic STRING, key STRING, value STRING").parquet(path)
+    """Messages of a topic folder (batch sub-folders included)."""
+    return spark.read.parquet(path).select("topic", "key", "value")
 
 
 def write_audit_topic(spark: SparkSession, base_dir: str) -> DataFrame:

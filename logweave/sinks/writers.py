@@ -66,15 +66,22 @@ def write_jdbc(df: DataFrame, url: str, table: str = "jmx.jmx_hdfs", user: str |
     writer.save()
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """Sub-folder of a folder sink holding one micro-batch's output."""
+    return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+
+
 def write_topic(feed: DataFrame, topic: str = "hdfs_audit_test", bootstrap_servers: str | None = None,
-                path: str | None = None, **options) -> None:
+                path: str | None = None, batch_id: int | None = None, **options) -> None:
     """Publish ``feed.value`` to ``topic`` with a NULL key.
 
     With ``bootstrap_servers`` the Kafka sink delivers the messages; a failed
     delivery fails the write (and, in a stream, the batch).  With ``path``
-    the messages are appended as ``topic, key, value`` rows to a Parquet
-    folder standing for the topic.  ``options`` pass through (security
-    settings, producer options).
+    the messages are written as ``topic, key, value`` rows to a Parquet
+    folder standing for the topic: appended, or, given the micro-batch's
+    ``batch_id``, written to that batch's own sub-folder so that a retried
+    batch replaces its output instead of repeating it.  ``options`` pass
+    through (security settings, producer options).
     """
     messages = feed.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"),
                            F.col("value").cast("string").alias("value"))
@@ -88,7 +95,10 @@ def write_topic(feed: DataFrame, topic: str = "hdfs_audit_test", bootstrap_serve
         return
     if path is None:
         raise ValueError("write_topic needs bootstrap_servers or a path")
-    messages.write.mode("append").parquet(path)
+    if batch_id is None:
+        messages.write.mode("append").parquet(path)
+    else:
+        messages.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
 def publish_stream(feed: DataFrame, topic: str, checkpoint: str, bootstrap_servers: str | None = None,
@@ -112,7 +122,7 @@ def publish_stream(feed: DataFrame, topic: str, checkpoint: str, bootstrap_serve
         if path is None:
             raise ValueError("publish_stream needs bootstrap_servers or a path")
         writer = messages.writeStream.foreachBatch(
-            lambda batch, batch_id: write_topic(batch, topic, path=path))
+            lambda batch, batch_id: write_topic(batch, topic, path=path, batch_id=batch_id))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
@@ -203,7 +213,7 @@ def audit_view(audit: DataFrame, name: str = "info", preview_rows: int = 20) ->
 
 def publish_action_count(audit: DataFrame, topic: str = "action_count",
                          bootstrap_servers: str | None = None, path: str | None = None,
-                         **options) -> None:
+                         batch_id: int | None = None, **options) -> None:
     """Publish the number of audit events of this batch as a decimal string message."""
     count = action_count(audit).select(F.col("actions").cast("string").alias("value"))
-    write_topic(count, topic, bootstrap_servers, path, **options)
+    write_topic(count, topic, bootstrap_servers, path, batch_id, **options)

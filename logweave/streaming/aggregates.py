@@ -24,7 +24,7 @@ from logweave.operators.audit import (
     windowed_command_counts,
 )
 from logweave.operators.records import IDENTITY
-from logweave.sinks.writers import audit_view, publish_action_count
+from logweave.sinks.writers import audit_view, batch_folder, publish_action_count
 
 
 def command_counts_stream(records: DataFrame, sink_path: str, checkpoint: str,
@@ -33,8 +33,8 @@ def command_counts_stream(records: DataFrame, sink_path: str, checkpoint: str,
                           trigger: str = "10 seconds") -> StreamingQuery:
     """Maintain per-window permitted command counts over streaming records.
 
-    Each micro-batch appends its emitted rows, with its ``batch_id``, to the
-    Parquet folder ``sink_path``.  In update mode the latest emitted row per
+    Each micro-batch writes its emitted rows to its own ``batch_id=N``
+    sub-folder of ``sink_path`` (a retried batch replaces them).  In update mode the latest emitted row per
     ``(window_start_ms, cmd)`` is the current count; in append mode each
     window is emitted once, after the watermark (``delay`` behind the
     greatest event time seen) has passed it, and later records for it are
@@ -44,7 +44,7 @@ def command_counts_stream(records: DataFrame, sink_path: str, checkpoint: str,
     counts = windowed_command_counts(events, width)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(sink_path)
+        batch.write.mode("overwrite").parquet(batch_folder(sink_path, batch_id))
 
     writer = (counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -77,22 +77,22 @@ def audit_count_batches(records: DataFrame, checkpoint: str, counts_path: str,
     """The audit analysis application over streaming audit records.
 
     Per micro-batch: register view ``view_name`` with a 20-row preview,
-    publish the batch's action count to ``topic``, and append the batch's
-    success count and per-command counts (tagged with ``batch_id``) to
+    publish the batch's action count to ``topic``, and write the batch's
+    success count and per-command counts to its ``batch_id=N`` sub-folder of
     ``counts_path``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = audit_events_from_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             audit_view(events, view_name)
-            publish_action_count(events, topic, bootstrap_servers, topic_path)
+            publish_action_count(events, topic, bootstrap_servers, topic_path, batch_id)
             per_cmd = command_counts(events).select(
                 F.lit("command").alias("kind"), "cmd", "n")
             allowed = success_count(events).select(
                 F.lit("success").alias("kind"), F.lit(None).cast("string").alias("cmd"),
                 F.col("allowed_actions").alias("n"))
-            (per_cmd.unionByName(allowed).withColumn("batch_id", F.lit(batch_id))
-             .write.mode("append").parquet(counts_path))
+            (per_cmd.unionByName(allowed)
+             .write.mode("overwrite").parquet(batch_folder(counts_path, batch_id)))
         finally:
             events.unpersist()
 
@@ -107,8 +107,8 @@ def latest_flush_stream(flush: DataFrame, sink_path: str, checkpoint: str, avail
 
     Spark's state store keeps one row per host name: the greatest
     ``(timestamp, partition, offset)`` seen, so a late sample with an older
-    timestamp never replaces a newer one.  Each micro-batch appends the
-    hosts whose row changed, tagged with ``batch_id``, to ``sink_path``;
+    timestamp never replaces a newer one.  Each micro-batch writes the hosts
+    whose row changed to its ``batch_id=N`` sub-folder of ``sink_path``;
     ``current_rows`` folds them into the current-state table.
     """
     latest = F.max(F.struct("timestamp", "partition", "offset", "flush_nanos_num_ops",
@@ -116,8 +116,8 @@ def latest_flush_stream(flush: DataFrame, sink_path: str, checkpoint: str, avail
     state = flush.groupBy("hostname").agg(latest.alias("__l"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("hostname", "__l.*").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("append").parquet(sink_path))
+        (batch.select("hostname", "__l.*")
+         .write.mode("overwrite").parquet(batch_folder(sink_path, batch_id)))
 
     writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write))

@@ -156,3 +156,13 @@ def test_latest_flush_state_keeps_the_newest_sample(spark):
     G.latest_flush_stream(flush, f"{work}/out", f"{work}/ck").awaitTermination()
     current = G.current_rows(spark.read.parquet(f"{work}/out")).collect()
     assert [(r["hostname"], r["timestamp"], r["offset"]) for r in current] == [("dn1", 3000, 1)]
+
+
+def test_a_retried_batch_replaces_its_output(spark):
+    work = tempfile.mkdtemp(prefix="retry-")
+    batch = records(spark, audit_batches(1)[0])
+    flow = FL.audit_flow(topic_path=f"{work}/topic")
+    for _ in range(2):  # the same micro-batch delivered twice, as after a failure
+        FL.process_batch(batch, 7, flow, f"{work}/rejects")
+    assert spark.read.parquet(f"{work}/topic").count() == 20
+    assert spark.read.parquet(f"{work}/rejects").count() == 1
