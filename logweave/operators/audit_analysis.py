@@ -116,7 +116,7 @@ def audit_change_trail(audit: DataFrame, commands: Iterable[str] = CHANGE_COMMAN
 
 
 def user_activity_sessions(audit: DataFrame, gap: str = "30 minutes",
-                           bucket: str = "1 hour") -> DataFrame:
+                           bucket: str = "1 minute") -> DataFrame:
     """Sessions per identity separated by at least ``gap`` of inactivity.
 
     Copies of a record count once.  A hot identity (a service user doing a
@@ -125,16 +125,15 @@ def user_activity_sessions(audit: DataFrame, gap: str = "30 minutes",
     use partial aggregation, so a long busy session is not one task's work.
     """
     gap_ms, bucket_ms = duration_ms(gap), duration_ms(bucket)
-    events = audit.select("topic", "partition", "offset", "ugi", "time")
+    events = audit.select("topic", "partition", "offset", "ugi", "time").dropDuplicates(IDENTITY)
     slot = F.floor(F.col("time") / F.lit(bucket_ms))
-    sessions = sessionize(events, ["ugi"], "time", gap_ms, slot,
-                          tie_break=["topic", "partition", "offset"], identity=IDENTITY)
+    sessions = sessionize(events, ["ugi"], "time", gap_ms, slot, tie_break=["topic", "partition", "offset"])
     return (sessions.groupBy("ugi", F.col("session_start").alias("session_start_ms"))
             .agg(F.max("time").alias("session_last_ms"), _count().alias("actions"))
             .select("ugi", "session_start_ms", "session_last_ms", "actions"))
 
 
-def late_audit_events(audit: DataFrame, delay: str = "10 minutes", bucket: str = "1 minute") -> DataFrame:
+def late_audit_events(audit: DataFrame, delay: str = "10 minutes", bucket: str = "1 second") -> DataFrame:
     """Events whose event time is behind the watermark when they arrive.
 
     Events are taken in arrival order (arrival time, partition, offset);
@@ -143,12 +142,13 @@ def late_audit_events(audit: DataFrame, delay: str = "10 minutes", bucket: str =
     maximum is computed per arrival ``bucket`` plus a prefix over buckets.
     """
     delay_ms, bucket_ms = duration_ms(delay), duration_ms(bucket)
-    events = audit.select("topic", "partition", "offset", "event_time", "arrival_time",
-                          F.unix_micros("event_time").alias("__event_us"),
-                          F.unix_micros("arrival_time").alias("__arrival_us"))
+    events = (audit.select("topic", "partition", "offset", "event_time", "arrival_time")
+              .dropDuplicates(IDENTITY)
+              .select("*", F.unix_micros("event_time").alias("__event_us"),
+                      F.unix_micros("arrival_time").alias("__arrival_us")))
     slot = F.floor(F.col("__arrival_us") / F.lit(bucket_ms * 1000))
     marked = with_running_max_before(events, ["__arrival_us", "partition", "offset", "topic"], slot,
-                                     "__event_us", alias="__max_before", identity=IDENTITY)
+                                     "__event_us", alias="__max_before")
     watermark = F.col("__max_before") - F.lit(delay_ms * 1000)
     return (marked.where(F.col("__event_us") < watermark)
             .select("topic", "partition", "offset", "event_time", "arrival_time",

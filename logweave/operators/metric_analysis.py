@@ -37,7 +37,7 @@ def flush_hourly_stats(flush: DataFrame) -> DataFrame:
                  F.avg(F.when(~F.isnan(avg_time), avg_time)).alias("mean_avg_time")))
 
 
-def flush_counter_deltas(flush: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def flush_counter_deltas(flush: DataFrame, bucket: str = "1 minute") -> DataFrame:
     """Per-sample increments of the cumulative flush counter per data node.
 
     Needs ``has_flush_nanos_num_ops`` (from ``datanode_flush_checked``):
@@ -46,10 +46,11 @@ def flush_counter_deltas(flush: DataFrame, bucket: str = "1 hour") -> DataFrame:
     value itself.  The first sample of a node has no increment.
     """
     rows = (flush.where(F.col("has_flush_nanos_num_ops"))
-            .select("topic", "partition", "offset", "hostname", "timestamp", "flush_nanos_num_ops"))
+            .select("topic", "partition", "offset", "hostname", "timestamp", "flush_nanos_num_ops")
+            .dropDuplicates(IDENTITY))
     slot = F.floor(F.col("timestamp") / F.lit(duration_ms(bucket)))
     prev = with_previous(rows, ["hostname"], ["timestamp", "partition", "offset", "topic"], slot,
-                         ["flush_nanos_num_ops"], identity=IDENTITY)
+                         ["flush_nanos_num_ops"])
     diff = F.col("flush_nanos_num_ops") - F.col("prev_flush_nanos_num_ops")
     return prev.select("hostname", "timestamp", "partition", "offset", "flush_nanos_num_ops",
                        F.when(diff < F.lit(0), F.col("flush_nanos_num_ops")).otherwise(diff)
@@ -69,13 +70,11 @@ def flush_time_percentiles_approx(flush: DataFrame, accuracy: int = 10000) -> Da
 
 
 def metric_heartbeat_gaps(metrics: DataFrame, threshold_ms: int = 60_000,
-                          bucket: str = "1 hour") -> DataFrame:
+                          bucket: str = "1 minute") -> DataFrame:
     """Silent periods longer than ``threshold_ms`` per envelope host and record type."""
-    stamps = metrics.select("host", "record_name", "timestamp")
+    stamps = metrics.select("host", "record_name", "timestamp").dropDuplicates()
     slot = F.floor(F.col("timestamp") / F.lit(duration_ms(bucket)))
-    # Equal timestamps of one host and record type are adjacent; keep one of each.
-    prev = with_previous(stamps, ["host", "record_name"], ["timestamp"], slot, ["timestamp"],
-                         identity=["timestamp"])
+    prev = with_previous(stamps, ["host", "record_name"], ["timestamp"], slot, ["timestamp"])
     gap = F.col("timestamp") - F.col("prev_timestamp")
     return (prev.where(gap > F.lit(threshold_ms))
             .select("host", "record_name", F.col("prev_timestamp").alias("gap_start_ms"),

@@ -9,6 +9,9 @@ of a hot key are thereby spread over as many tasks as it has buckets.
 
 The bucket table's own window is partitioned by key only, but it holds one
 row per bucket, which is bounded by the time span, not by the data volume.
+Repeated copies of a record should be removed before these scans with
+``dropDuplicates``, whose partial aggregation collapses copies inside each
+task before any shuffle, even when one record has very many copies.
 """
 
 from __future__ import annotations
@@ -24,21 +27,16 @@ def _bucketed(df: DataFrame, bucket: Column) -> DataFrame:
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
-                  carry: Sequence[str], prefix: str = "prev_",
-                  identity: Sequence[str] | None = None) -> DataFrame:
+                  carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each column ``c`` of ``carry``: its value in the previous row.
 
     Rows are ordered by ``order`` within each ``keys`` group; the first row
     of a group has NULLs.  ``bucket`` must grow with the order (for example
-    the hour of the ordering time).  Keys must not be NULL.  With
-    ``identity`` (columns that ``order`` ends with) repeated copies are
-    dropped first.
+    the minute of the ordering time).  Keys must not be NULL.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     b = _bucketed(df, bucket)
     w = Window.partitionBy(*keys, "__bucket").orderBy(*order)
-    if identity:
-        b = _drop_adjacent_copies(b, w, identity)
     scanned = b.select(
         "*",
         *[F.lag(c).over(w).alias(f"__lag_{c}") for c in carry],
@@ -59,18 +57,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
 
 
 def with_running_max_before(df: DataFrame, order: Sequence[str], bucket: Column, value: str,
-                            alias: str = "max_before",
-                            identity: Sequence[str] | None = None) -> DataFrame:
+                            alias: str = "max_before") -> DataFrame:
     """Add the greatest ``value`` among all rows strictly earlier in ``order`` (NULL for the first).
 
     A global running maximum: each bucket scans its own rows, and the
     maximum of all earlier buckets comes from the small per-bucket table.
-    With ``identity`` repeated copies are dropped first.
     """
     order = list(order)
     b = _bucketed(df, bucket)
-    if identity:
-        b = _drop_adjacent_copies(b, Window.partitionBy("__bucket").orderBy(*order), identity)
     w = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = b.select("*", F.max(value).over(w).alias("__in_bucket"))
     # Derived from the scanned rows, which are already partitioned by bucket,
@@ -106,29 +100,13 @@ def with_segment_start(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                          F.coalesce(F.col("__in_bucket"), F.col("__earlier")).alias(alias))
 
 
-def _drop_adjacent_copies(b: DataFrame, w, identity: Sequence[str]) -> DataFrame:
-    """Rows of ``b`` without repeated copies, which sit next to each other in window ``w``.
-
-    Copies of a record share every column, so with the identity in the
-    window's order they are adjacent; dropping them here needs no shuffle of
-    its own.
-    """
-    same = None
-    for c in identity:
-        eq = F.col(c) == F.lag(c).over(w)
-        same = eq if same is None else same & eq
-    flagged = b.select("*", F.coalesce(same, F.lit(False)).alias("__copy"))
-    return flagged.where(~F.col("__copy")).drop("__copy")
-
-
 def sessionize(df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, bucket: Column,
-               tie_break: Sequence[str] = (), identity: Sequence[str] | None = None) -> DataFrame:
+               tie_break: Sequence[str] = ()) -> DataFrame:
     """Add ``session_start`` to every row: the time of the first event of its session.
 
     Within each key, ordered by ``time_col`` (then ``tie_break``), a session
     starts at the first event and at every event at least ``gap_ms`` after
-    the previous one.  With ``identity`` repeated copies count once (they
-    are dropped).  Each ``(key, bucket)`` slice is scanned on its own; a
+    the previous one.  Each ``(key, bucket)`` slice is scanned on its own; a
     table with one row per slice carries the last time and the open
     session's start from slice to slice.
     """
@@ -136,8 +114,6 @@ def sessionize(df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, b
     order = [time_col, *tie_break]
     b = _bucketed(df, bucket)
     w = Window.partitionBy(*keys, "__bucket").orderBy(*order)
-    if identity:
-        b = _drop_adjacent_copies(b, w, identity)
     t = F.col(time_col)
     prev = F.lag(time_col).over(w)
     flagged = b.select("*", (prev.isNotNull() & (t - prev >= F.lit(gap_ms))).alias("__internal"))
