@@ -77,29 +77,6 @@ def with_running_max_before(df: DataFrame, order: Sequence[str], bucket: Column,
                          F.greatest(F.col("__in_bucket"), F.col("__earlier")).alias(alias))
 
 
-def with_segment_start(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
-                       starts: str, value: str, alias: str = "segment_start") -> DataFrame:
-    """Add, for each row, ``value`` of the latest row at or before it whose ``starts`` is true.
-
-    This is a forward fill of segment starts per key (sessions, runs).  The
-    latest start before each bucket comes from the per-bucket table.
-    """
-    keys, order = list(keys), list(order)
-    b = _bucketed(df, bucket)
-    marked = F.when(F.col(starts), F.col(value))
-    w = Window.partitionBy(*keys, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = b.select("*", F.last(marked, ignorenulls=True).over(w).alias("__in_bucket"))
-    latest = F.max(F.when(F.col(starts), F.struct(*[F.col(c) for c in order],
-                                                  F.col(value).alias("__v"))))
-    per_bucket = scanned.groupBy(*keys, "__bucket").agg(latest["__v"].alias("__bucket_start"))
-    wb = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_bucket.select(*keys, "__bucket",
-                                F.last("__bucket_start", ignorenulls=True).over(wb).alias("__earlier"))
-    joined = scanned.join(earlier, [*keys, "__bucket"], "left")
-    return joined.select(*[F.col(c) for c in df.columns],
-                         F.coalesce(F.col("__in_bucket"), F.col("__earlier")).alias(alias))
-
-
 def sessionize(df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, bucket: Column,
                tie_break: Sequence[str] = ()) -> DataFrame:
     """Add ``session_start`` to every row: the time of the first event of its session.

@@ -9,7 +9,7 @@ from logweave.operators import metric_analysis as MA
 from logweave.operators import metrics as M
 from logweave.operators.audit import audit_events_from_records
 from logweave.operators.metrics import FLUSH_COLUMNS, WIDE_FIELDS
-from logweave.plans.tables import AUDIT, JMX, flush_rows_of, metric_records_of, records
+from logweave.plans.tables import AUDIT, flush_rows_of, metric_records_of, records
 
 
 def metric_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -104,3 +104,30 @@ def test_record_level_jobs_shuffle_only_for_grouping(spark, base):
 def test_top_k_per_group_limits_before_the_shuffle(spark, base):
     plan = _plan(audit_q.top_users_per_command(spark, base))
     assert "WindowGroupLimit" in plan
+
+
+def test_decoding_filtering_and_typing_do_not_shuffle(spark, base):
+    from logweave.operators import envelopes as E
+    from logweave.operators import metrics as M
+    from logweave.operators import service as S
+    from logweave.sources.records import read_records, table_path
+
+    def raw(table):
+        return read_records(spark, table_path(base, table), spread_input=False)
+
+    audit_env = E.decode_envelopes(raw("audit_log_records"))
+    jmx_records = M.metric_records_from_records(raw("jmx_records"))
+    narrow = [
+        audit_env,
+        E.only_audit_file(audit_env),
+        E.only_log_topics(E.decode_envelopes(raw("service_log_records"))),
+        E.route_families(audit_env, {"audit": ["hdfs_audit"]}),
+        A.audit_events(audit_env),
+        A.audit_feed(A.audit_events(audit_env)),
+        S.search_documents(S.service_logs_from_records(raw("service_log_records"))),
+        M.metric_samples(jmx_records),
+        M.datanode_flush(jmx_records),
+        V.validate_records(raw("service_log_records"), raw("audit_log_records"), raw("jmx_records")),
+    ]
+    for df in narrow:
+        assert "Exchange" not in _plan(df)
