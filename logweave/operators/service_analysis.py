@@ -79,8 +79,10 @@ def frequent_stack_frames(logs: DataFrame, k: int = 20) -> DataFrame:
 
 def host_log_volume(envelopes: DataFrame) -> DataFrame:
     """Envelopes and message bytes per host, topic and arrival hour (UTC)."""
-    return (envelopes.groupBy("host", "topic",
-                              F.date_trunc("hour", F.col("arrival_time")).alias("arrival_hour"))
+    micros = F.unix_micros(F.col("arrival_time"))
+    # Epoch arithmetic, so the hours are UTC hours whatever the session zone.
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    return (envelopes.groupBy("host", "topic", hour.alias("arrival_hour"))
             .agg(_count().alias("records"),
                  F.sum(F.octet_length("message")).cast("bigint").alias("message_bytes")))
 

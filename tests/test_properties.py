@@ -131,3 +131,22 @@ def test_decoding_filtering_and_typing_do_not_shuffle(spark, base):
     ]
     for df in narrow:
         assert "Exchange" not in _plan(df)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, base):
+    from logweave.plans import service as service_q
+    queries = [service_q.host_log_volume, audit_q.hourly_allowed_command_counts, service_q.error_bursts,
+               audit_q.audit_events]
+
+    def snapshot():
+        return [sorted(str(tuple(c.isoformat() if hasattr(c, "isoformat") else c for c in r))
+                       for r in q(spark, base).select(
+                           *[F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c)
+                             for c, t in q(spark, base).dtypes]).collect()) for q in queries]
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
