@@ -117,29 +117,34 @@ def tumbling(df: DataFrame, width: str = "10 seconds", watermark: str | None = N
     """``df`` with ``window_start_ms``: the start of its fixed ``width`` window of ``time_col``.
 
     With ``watermark`` (for streams) late rows are bounded by that delay and
-    window state is dropped once the watermark passes it.
+    window state can be dropped once the watermark passes it.
     """
     if watermark is not None:
         df = df.withWatermark(time_col, watermark)
-    return df.withColumn("__window", F.window(F.col(time_col), width))
+    start = window_start_ms(F.unix_millis(F.col(time_col)), duration_ms(width))
+    return df.withColumn("window_start_ms", start)
 
 
-def _per_window(df: DataFrame, keys, aggs, window: str) -> DataFrame:
-    grouped = tumbling(df, window).groupBy("__window", *keys).agg(*aggs)
-    return grouped.select(F.unix_millis(F.col("__window.start")).alias("window_start_ms"),
-                          *[c for c in grouped.columns if c != "__window"])
+def _per_window(df: DataFrame, keys, aggs: dict, window: str) -> DataFrame:
+    grouped, start = _grouped_by_window(df, "event_time", window, [F.col(k) for k in keys])
+    return (grouped.agg(*[col.alias(name) for name, col in aggs.items()])
+            .select(start.alias("window_start_ms"), *keys, *aggs))
 
 
 def action_count(audit: DataFrame, window: str | None = None) -> DataFrame:
     """``actions``: all audit events; one row (0 for empty input), or one per ``window``."""
-    aggs = [F.count(F.lit(1)).alias("actions")]
-    return audit.agg(*aggs) if window is None else _per_window(audit, [], aggs, window)
+    aggs = {"actions": F.count(F.lit(1))}
+    if window is not None:
+        return _per_window(audit, [], aggs, window)
+    return audit.agg(aggs["actions"].alias("actions"))
 
 
 def success_count(audit: DataFrame, window: str | None = None) -> DataFrame:
     """``allowed_actions``: events with ``allowed`` true; one row, or one per ``window``."""
-    aggs = [F.count_if(F.col("allowed")).alias("allowed_actions")]
-    return audit.agg(*aggs) if window is None else _per_window(audit, [], aggs, window)
+    aggs = {"allowed_actions": F.count_if(F.col("allowed"))}
+    if window is not None:
+        return _per_window(audit, [], aggs, window)
+    return audit.agg(aggs["allowed_actions"].alias("allowed_actions"))
 
 
 def command_counts(audit: DataFrame, window: str | None = None) -> DataFrame:
@@ -147,36 +152,45 @@ def command_counts(audit: DataFrame, window: str | None = None) -> DataFrame:
 
     A command only ever denied has no row.
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
     allowed = only_allowed(audit)
-    return allowed.groupBy("cmd").agg(*aggs) if window is None else _per_window(allowed, ["cmd"], aggs, window)
+    if window is not None:
+        return _per_window(allowed, ["cmd"], {"n": F.count(F.lit(1))}, window)
+    return allowed.groupBy("cmd").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _window_col(event_time_col: str, width: str):
-    return F.window(F.col(event_time_col), width)
+def _grouped_by_window(df: DataFrame, time_col: str, width: str, keys=()):
+    """``df`` grouped by the start of its fixed window of ``time_col`` (and ``keys``).
+
+    Streams group by Spark's ``window`` so a watermark on the time column
+    bounds the state; batches group by the window start computed with epoch
+    arithmetic, which is the same window and cheaper.  Returns the grouped
+    data and the column giving ``window_start_ms`` after aggregation.
+    """
+    if df.isStreaming:
+        return (df.groupBy(F.window(F.col(time_col), width).alias("__w"), *keys),
+                F.unix_millis(F.col("__w.start")))
+    start = window_start_ms(F.unix_millis(F.col(time_col)), duration_ms(width))
+    return df.groupBy(start.alias("__w"), *keys), F.col("__w")
 
 
 def windowed_command_counts(audit: DataFrame, width: str = "10 seconds",
                             time_col: str = "event_time") -> DataFrame:
     """Allowed events per command in fixed windows ``[s, s+width)`` of ``time_col``.
 
-    Windows start at multiples of ``width`` from the epoch.  The window is
-    Spark's tumbling ``window``, so the same function runs on a stream with a
-    watermark on ``event_time``.
+    Windows start at multiples of ``width`` from the epoch, so an event at
+    9.999 s and one at 10.000 s fall in different 10-second windows.  The same
+    function runs on a stream with a watermark on ``event_time``.
     """
-    return (only_allowed(audit)
-            .groupBy(_window_col(time_col, width).alias("w"), F.col("cmd"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.unix_millis(F.col("w.start")).alias("window_start_ms"), "cmd", "n"))
+    grouped, start = _grouped_by_window(only_allowed(audit), time_col, width, [F.col("cmd")])
+    return grouped.agg(F.count(F.lit(1)).alias("n")).select(start.alias("window_start_ms"), "cmd", "n")
 
 
 def windowed_action_counts(audit: DataFrame, width: str = "10 seconds") -> DataFrame:
     """All and allowed events per fixed event-time window."""
-    return (audit.groupBy(_window_col("event_time", width).alias("w"))
-            .agg(F.count(F.lit(1)).alias("actions"),
-                 F.count_if(F.col("allowed")).alias("allowed_actions"))
-            .select(F.unix_millis(F.col("w.start")).alias("window_start_ms"),
-                    "actions", "allowed_actions"))
+    grouped, start = _grouped_by_window(audit, "event_time", width)
+    return (grouped.agg(F.count(F.lit(1)).alias("actions"),
+                        F.count_if(F.col("allowed")).alias("allowed_actions"))
+            .select(start.alias("window_start_ms"), "actions", "allowed_actions"))
 
 
 def sliding_command_counts(audit: DataFrame, length: str = "1 hour",
