@@ -104,6 +104,20 @@ def user_first_last_seen(audit: DataFrame) -> DataFrame:
                  F.count_if(F.col("allowed")).alias("allowed_actions")))
 
 
+def denied_action_bursts(audit: DataFrame, width: str = "10 minutes", threshold: int = 3) -> DataFrame:
+    """Identity and window pairs with at least ``threshold`` refused actions.
+
+    A burst of refusals points at a misconfigured job or at probing.  Windows
+    are ``[s, s+width)`` of the logged time; repeats count each time.
+    """
+    width_ms = duration_ms(width)
+    return (audit.where(~F.col("allowed"))
+            .groupBy("ugi", window_start_ms(F.col("time"), width_ms).alias("window_start_ms"))
+            .agg(_count().alias("denied"), F.count_distinct("cmd").alias("commands"),
+                 F.count_distinct("ip").alias("addresses"))
+            .where(F.col("denied") >= F.lit(threshold)))
+
+
 CHANGE_COMMANDS = ("rename", "delete", "setPermission", "setOwner")
 
 

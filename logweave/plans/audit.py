@@ -103,6 +103,11 @@ def user_first_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     return AA.user_first_last_seen(audit_events_of(spark, base_dir))
 
 
+def denied_action_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identities refused at least three times within ten minutes."""
+    return AA.denied_action_bursts(audit_events_of(spark, base_dir), "10 minutes", 3)
+
+
 def audit_change_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     return AA.audit_change_trail(audit_events_of(spark, base_dir))
 
