@@ -15,6 +15,7 @@ from logweave.functions.loglines import (
     parse_header,
     header_columns,
     audit_body_fields,
+    audit_body_joined,
     split_first_line,
 )
 from logweave.functions.metricpairs import (
@@ -36,6 +37,7 @@ __all__ = [
     "parse_header",
     "header_columns",
     "audit_body_fields",
+    "audit_body_joined",
     "split_first_line",
     "metric_head_fields",
     "pair_array",
