@@ -23,7 +23,7 @@ from logweave.functions.loglines import (
     split_first_line,
 )
 from logweave.functions.timecols import duration_ms, window_start_ms
-from logweave.operators.barrier import materialize
+from logweave.operators.barrier import carried, materialize
 from logweave.operators.envelopes import check_envelopes, audit_file_test
 
 AUDIT_COLUMNS = ["topic", "partition", "offset", "time", "event_time", "allowed",
@@ -58,7 +58,7 @@ def check_audit_lines(envelopes: DataFrame, tz: str = "UTC",
     error = F.coalesce(prior, F.col("__head_error"), body["error"])
     cols = [c for c in (envelopes.columns if carry is None else carry) if c != "error"]
     return materialize(staged.select(
-        *cols,
+        *carried(cols, error),
         F.unix_millis(F.col("event_time")).alias("time"),
         "event_time",
         *[body[name].alias(name) for name in AUDIT_FIELDS],

@@ -17,3 +17,13 @@ from pyspark.sql import functions as F
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` unchanged, behind a generator that filters cannot cross."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def carried(columns, error):
+    """Columns to carry past a parse: ``value`` only on rows with an ``error``.
+
+    Accepted rows no longer need the raw record text, which is the largest
+    column; rejected rows keep it unchanged for the reject table.
+    """
+    return [F.when(error.isNotNull(), F.col(c)).alias(c) if c == "value" else F.col(c)
+            for c in columns]

@@ -23,7 +23,7 @@ from logweave.functions.metricpairs import (
     pair_name,
     pair_text,
 )
-from logweave.operators.barrier import materialize
+from logweave.operators.barrier import carried, materialize
 from logweave.operators.envelopes import check_envelopes
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "record_name", "data", "host", "path"]
@@ -54,19 +54,26 @@ GC_FIELDS = (
 )
 
 
-def check_metric_lines(envelopes: DataFrame, carry: Iterable[str] | None = None) -> DataFrame:
-    """Envelopes with ``timestamp``, ``record_name``, ``data`` and a first-error-wins ``error``."""
+def check_metric_lines(envelopes: DataFrame, carry: Iterable[str] | None = None,
+                       last_check: bool = True) -> DataFrame:
+    """Envelopes with ``timestamp``, ``record_name``, ``data`` and a first-error-wins ``error``.
+
+    With ``last_check`` a carried ``value`` is kept on rejected rows only;
+    pass False when a later check may still reject the row.
+    """
     has_error = "error" in envelopes.columns
     base = envelopes.withColumnRenamed("error", "__prior") if has_error else envelopes
     head = metric_head_fields(F.col("message"))
     prior = F.col("__prior") if has_error else F.lit(None).cast("string")
+    error = F.coalesce(prior, head["error"])
     cols = [c for c in (envelopes.columns if carry is None else carry) if c != "error"]
+    kept = carried(cols, error) if last_check else [F.col(c) for c in cols]
     return materialize(base.select(
-        *cols,
+        *kept,
         head["timestamp"].alias("timestamp"),
         head["record_name"].alias("record_name"),
         head["data"].alias("data"),
-        F.coalesce(prior, head["error"]).alias("error"),
+        error.alias("error"),
     ))
 
 
@@ -157,7 +164,7 @@ def typed_metrics(metrics: DataFrame, fields: Sequence[tuple], carry: Iterable[s
     if "error" in carry:
         error = F.coalesce(F.col("error"), error)
     kept = [c for c in carry if c != "error"]
-    return materialize(staged.select(*kept, *out, error.alias("error")))
+    return materialize(staged.select(*carried(kept, error), *out, error.alias("error")))
 
 
 def datanode_flush_checked(metrics: DataFrame, fields: Sequence[tuple] = FLUSH_FIELDS,

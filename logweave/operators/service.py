@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.loglines import header_columns, parse_header, split_first_line
-from logweave.operators.barrier import materialize
+from logweave.operators.barrier import carried, materialize
 from logweave.operators.envelopes import check_envelopes
 
 SERVICE_COLUMNS = ["topic", "partition", "offset", "host", "path", "date", "start_time", "level",
@@ -40,15 +40,16 @@ def check_service_lines(envelopes: DataFrame, tz: str = "+08:00",
     lines = split_first_line(F.col("__body"))
     staged = staged.select("*", head["body"].alias("__body"))
     prior = F.col("__prior") if has_error else F.lit(None).cast("string")
+    error = F.coalesce(prior, head["error"])
     cols = [c for c in (envelopes.columns if carry is None else carry) if c != "error"]
     return materialize(staged.select(
-        *cols,
+        *carried(cols, error),
         *[head[name].alias(name) for name in ("date", "start_time", "level", "thread_name",
                                               "class_name", "line_number")],
         lines["information"].alias("information"),
         lines["extra_information"].alias("extra_information"),
         head["event_time"].alias("event_time"),
-        F.coalesce(prior, head["error"]).alias("error"),
+        error.alias("error"),
     ))
 
 
