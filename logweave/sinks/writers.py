@@ -33,13 +33,23 @@ FLUSH_TABLE_TYPES = {
 }
 
 
+def sql_double(col):
+    """A double a relational DOUBLE column can hold: NaN and infinities become NULL.
+
+    Databases such as MySQL and Derby reject NaN and infinite values, which
+    would fail the whole batch.
+    """
+    finite = ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
+    return F.when(finite, col)
+
+
 def flush_table_rows(flush: DataFrame) -> DataFrame:
-    """Flush rows under the relational table's column names."""
+    """Flush rows under the relational table's column names (NaN mean time as NULL)."""
     return flush.select(
         F.col("timestamp"),
         F.col("hostname"),
         F.col("flush_nanos_num_ops").alias("flushNanosNumOps"),
-        F.col("flush_nanos_avg_time").alias("flushNanosAvgTime"),
+        sql_double(F.col("flush_nanos_avg_time")).alias("flushNanosAvgTime"),
     )
 
 
