@@ -25,6 +25,7 @@ from logweave.operators.audit import (
 )
 from logweave.operators.records import IDENTITY
 from logweave.sinks.writers import audit_view, batch_folder, publish_action_count
+from logweave.sources.records import spread
 
 
 def command_counts_stream(records: DataFrame, sink_path: str, checkpoint: str,
@@ -82,7 +83,7 @@ def audit_count_batches(records: DataFrame, checkpoint: str, counts_path: str,
     ``counts_path``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = audit_events_from_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        events = audit_events_from_records(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             audit_view(events, view_name)
             publish_action_count(events, topic, bootstrap_servers, topic_path, batch_id)
