@@ -229,3 +229,17 @@ def test_counts_per_window_sum_to_totals(spark, data_dir):
     assert by_cmd.agg(F.sum("n")).collect()[0][0] == allowed == A.success_count(events).collect()[0][0]
     assert sorted(tuple(r) for r in by_cmd.collect()) == \
         sorted(tuple(r) for r in A.windowed_command_counts(events, "1 hour").collect())
+
+
+def test_flush_rows_with_nan_reach_a_relational_table(spark):
+    from logweave.plans.delivery import DERBY_DRIVER, derby_url, read_jdbc
+    from logweave.sinks import writers as W
+    rec = M.metric_records_from_records(metric_frame(spark, [
+        "1 dfs.datanode: Hostname=dn1, FlushNanosNumOps=5, FlushNanosAvgTime=NaN",
+        "2 dfs.datanode: Hostname=dn2, FlushNanosNumOps=6, FlushNanosAvgTime=2.5"]))
+    url = derby_url()
+    W.write_jdbc(W.flush_table_rows(M.datanode_flush(rec)), url, "jmx.jmx_hdfs",
+                 column_types=W.FLUSH_TABLE_TYPES, driver=DERBY_DRIVER)
+    W.write_jdbc(W.flush_table_rows(M.datanode_flush(rec)), url, "jmx.jmx_hdfs", driver=DERBY_DRIVER)
+    rows = sorted(tuple(r) for r in read_jdbc(spark, url, "jmx.jmx_hdfs").collect())
+    assert rows == [(1, "dn1", 5, None), (1, "dn1", 5, None), (2, "dn2", 6, 2.5), (2, "dn2", 6, 2.5)]
