@@ -26,6 +26,7 @@ def running_error(spark, message):
 
 
 def test_envelope_errors(spark):
+    # Made-up envelopes, most of them deliberately broken.
     values = [
         envelope("m", **{"@timestamp": "x", "beat": {"a": 1}}),
         '{"message": "m", "path": "p"}',
@@ -114,6 +115,7 @@ def test_audit_time_uses_logged_date_millis_and_zone(spark):
 
 
 def test_audit_bodies(spark):
+    # Made-up audit lines, some of them deliberately malformed.
     bodies = [
         BODY.replace("allowed=true", "allowed=TRUE"),
         BODY.replace("allowed=true", "allowed=yes"),
@@ -194,7 +196,7 @@ def test_counts_of_empty_input(spark):
 
 
 def test_fail_mode_raises(spark):
-    rec = records(spark, record_rows(["{broken"]))
+    rec = records(spark, record_rows(["{broken"]))  # a made-up truncated record
     with pytest.raises(Exception, match="malformed record"):
         V.validate_records(service=rec, on_error="fail").collect()
     assert V.validate_records(service=rec).count() == 1
