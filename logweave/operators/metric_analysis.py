@@ -125,6 +125,34 @@ def rpc_latency_hourly(metrics: DataFrame) -> DataFrame:
                  F.max("call_queue_length").alias("max_call_queue_length")))
 
 
+# Node manager metrics: (pair name, column, kind, default).
+NODEMANAGER_FIELDS = (
+    ("AllocatedGB", "allocated_gb", "double", None),
+    ("AvailableGB", "available_gb", "double", None),
+    ("ContainersFailed", "containers_failed", "long", None),
+)
+
+
+def nodemanager_capacity_hourly(metrics: DataFrame) -> DataFrame:
+    """Per shipping host and hour: node-manager samples, mean allocated and available memory,
+    and the highest failed-container counter, to watch cluster capacity and failing nodes.
+
+    Reads ``yarn.NodeManagerMetrics`` records of every metrics file; missing
+    or malformed values are left out.
+    """
+    nm = metrics.where(F.col("record_name") == F.lit("yarn.NodeManagerMetrics"))
+    typed = typed_metrics(nm, NODEMANAGER_FIELDS, ["host", "timestamp"], strict=False)
+
+    def mean(col):
+        return F.avg(F.when(~F.isnan(col), col))
+
+    return (typed.groupBy("host", window_start_ms(F.col("timestamp"), HOUR_MS).alias("hour_start_ms"))
+            .agg(F.count(F.lit(1)).alias("samples"),
+                 mean(F.col("allocated_gb")).alias("mean_allocated_gb"),
+                 mean(F.col("available_gb")).alias("mean_available_gb"),
+                 F.max("containers_failed").alias("max_containers_failed")))
+
+
 def arrival_lag_by_topic(events: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
     """Per topic: records, late records, and the largest and smallest arrival lag.
 

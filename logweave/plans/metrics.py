@@ -82,3 +82,8 @@ def arrival_lag_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 def rpc_latency_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """RPC queue and processing time per host and hour."""
     return MA.rpc_latency_hourly(metric_records_of(spark, base_dir))
+
+
+def nodemanager_capacity_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Node-manager memory and failed containers per host and hour."""
+    return MA.nodemanager_capacity_hourly(metric_records_of(spark, base_dir))
