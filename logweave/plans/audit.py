@@ -72,34 +72,42 @@ def arrival_window_command_counts(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def allowed_actions_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Permitted actions per user identity and command."""
     return AA.allowed_actions_by_user(audit_events_of(spark, base_dir))
 
 
 def denied_actions_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who was refused what and from where: denied actions per identity and client address."""
     return AA.denied_actions_by_user(audit_events_of(spark, base_dir))
 
 
 def top_source_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty paths most often acted on by permitted actions."""
     return AA.top_source_paths(audit_events_of(spark, base_dir), 20)
 
 
 def top_users_per_command(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per command, the three identities with the most permitted actions."""
     return AA.top_users_per_command(audit_events_of(spark, base_dir), 3)
 
 
 def actions_by_client_ip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client address: all and permitted actions and how many identities used it."""
     return AA.actions_by_client_ip(audit_events_of(spark, base_dir))
 
 
 def distinct_users_per_hour_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actions and an estimate of distinct identities per hour."""
     return AA.distinct_users_per_hour_approx(audit_events_of(spark, base_dir))
 
 
 def distinct_paths_per_user_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actions and an estimate of distinct paths per identity, to spot crawlers and bulk jobs."""
     return AA.distinct_paths_per_user_approx(audit_events_of(spark, base_dir))
 
 
 def user_first_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per identity: first and last action and how many."""
     return AA.user_first_last_seen(audit_events_of(spark, base_dir))
 
 
@@ -109,14 +117,17 @@ def denied_action_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_change_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Renames, deletes and permission or owner changes, permitted or not, each record once."""
     return AA.audit_change_trail(audit_events_of(spark, base_dir))
 
 
 def user_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each identity's activity split into sessions at 30 minutes of inactivity."""
     return AA.user_activity_sessions(audit_events_of(spark, base_dir), "30 minutes")
 
 
 def late_audit_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events that arrive after a 10-minute event-time watermark has passed them, and by how much."""
     events = audit_events_of(spark, base_dir, keep=["arrival_time"])
     return AA.late_audit_events(events, "10 minutes")
 

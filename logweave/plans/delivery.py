@@ -32,6 +32,7 @@ def derby_url(name: str | None = None) -> str:
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, driver: str | None = DERBY_DRIVER) -> DataFrame:
+    """A table of a JDBC database as a DataFrame."""
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     if driver:
         reader = reader.option("driver", driver)

@@ -39,14 +39,17 @@ def decode_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def only_log_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service-log envelopes of topics containing _log."""
     return E.only_log_topics(envelopes(spark, base_dir, SERVICE))
 
 
 def only_audit_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit envelopes from the live hdfs-audit.log file."""
     return E.only_audit_file(envelopes(spark, base_dir, AUDIT))
 
 
 def only_metric_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metric envelopes from data-node metrics files."""
     return E.only_metric_files(envelopes(spark, base_dir, JMX))
 
 
@@ -79,6 +82,7 @@ def validate_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected records per topic and reason with first and last arrival."""
     rejects = V.validate_records(records(spark, base_dir, SERVICE), records(spark, base_dir, AUDIT),
                                  records(spark, base_dir, JMX), with_arrival=True)
     return V.reject_summary(rejects)

@@ -21,26 +21,32 @@ def search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def service_log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per topic, host, level and logged hour."""
     return SA.service_log_level_counts(service_logs_of(spark, base_dir))
 
 
 def error_rate_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of ERROR and FATAL lines per host and logged day."""
     return SA.error_rate_by_host(service_logs_of(spark, base_dir))
 
 
 def exception_signature_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stack traces grouped by their heading exception, per topic."""
     return SA.exception_signature_counts(service_logs_of(spark, base_dir))
 
 
 def top_error_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic, the ten classes logging the most errors."""
     return SA.top_error_classes(service_logs_of(spark, base_dir), 10)
 
 
 def frequent_stack_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most frequent stack frames."""
     return SA.frequent_stack_frames(service_logs_of(spark, base_dir), 20)
 
 
 def error_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts and minutes with at least ten error lines."""
     return SA.error_bursts(service_logs_of(spark, base_dir), "1 minute", 10)
 
 

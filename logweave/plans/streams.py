@@ -25,10 +25,12 @@ FAMILY_TABLES = {"jmx": JMX, "audit": AUDIT, "running": SERVICE}
 
 
 def family_topics(spark: SparkSession, base_dir: str, family: str) -> list[str]:
+    """Topic names of a log family in the archive's topic configuration."""
     return sorted({t for t, f in route_pairs(routes(spark, base_dir)) if f == family})
 
 
 def family_stream(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
+    """The records of a family's topics, read as a stream from the start."""
     return FL.read_stream(spark, table_path(base_dir, FAMILY_TABLES[family]),
                           family_topics(spark, base_dir, family))
 

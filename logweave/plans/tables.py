@@ -33,23 +33,28 @@ def records(spark: SparkSession, base_dir: str, table: str, spread_input: bool =
 
 
 def routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic configuration table."""
     return read_routes(spark, table_path(base_dir, ROUTES))
 
 
 def envelopes(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Envelopes of one record table."""
     return decode_envelopes(records(spark, base_dir, table))
 
 
 def audit_events_of(spark: SparkSession, base_dir: str, keep: Iterable[str] = ()) -> DataFrame:
+    """Typed audit events of the archive (UTC)."""
     return audit_events_from_records(records(spark, base_dir, AUDIT), keep=keep)
 
 
 def service_logs_of(spark: SparkSession, base_dir: str, keep: Iterable[str] = ()) -> DataFrame:
+    """Typed service-log lines of the archive (+08:00)."""
     return service_logs_from_records(records(spark, base_dir, SERVICE), keep=keep)
 
 
 def metric_records_of(spark: SparkSession, base_dir: str, datanode_files_only: bool = False,
                       keep: Iterable[str] = ()) -> DataFrame:
+    """Metric records of the archive, optionally only from data-node metrics files."""
     env = check_envelopes(records(spark, base_dir, JMX)).where(F.col("error").isNull()).drop("error")
     if datanode_files_only:
         env = only_metric_files(env)
