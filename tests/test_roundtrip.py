@@ -92,3 +92,48 @@ def test_backfill_folders_hold_the_typed_tables(spark, data_dir):
         "datanode_flush": metrics.datanode_flush(spark, base).count(),
         "rejects": record_q.validate_records(spark, base).count(),
     }
+
+
+THREAD = st.text(st.characters(blacklist_characters="\r\n\u0085  ", blacklist_categories=("Cs",)),
+                 min_size=1, max_size=20).filter(lambda t: "@" not in t and not t.endswith(" "))
+CLASS = st.text(st.sampled_from("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789.$_"),
+                min_size=1, max_size=20)
+
+service_line = st.fixed_dictionaries({
+    "stamp": st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2100, 1, 1)),
+    "millis_digits": st.integers(1, 3),
+    "start": st.integers(0, 10**15),
+    "level": st.sampled_from(["INFO", "WARN", "ERROR", "DEBUG", "FATAL", "TRACE"]),
+    "thread": THREAD,
+    "cls": CLASS,
+    "line": st.one_of(st.integers(0, 99999).map(str), st.just("?"), st.just("")),
+    "first": st.text(st.characters(blacklist_characters="\r\n", blacklist_categories=("Cs",)), max_size=30),
+    "rest": st.lists(st.text(st.characters(blacklist_characters="\r\n", blacklist_categories=("Cs",)), max_size=20),
+                     max_size=3),
+    "newline": st.sampled_from(["\n", "\r\n"]),
+    "junk": st.sampled_from(["", "﻿", "[stdout] "]),
+})
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(service_line, min_size=1, max_size=25))
+def test_service_lines_round_trip(spark, lines):
+    from logweave.operators.service import service_logs_from_records
+
+    def render(e):
+        ms = str(e["stamp"].microsecond // 1000).zfill(3)[: e["millis_digits"]]
+        date = e["stamp"].strftime("%Y-%m-%d %H:%M:%S") + "," + ms
+        extra = "".join(e["newline"] + r for r in e["rest"])
+        head = f"{e['junk']}{date} [{e['start']}] - {e['level']} [{e['thread']}:{e['cls']}@{e['line']}] - "
+        return head + e["first"] + extra, date, extra
+
+    rendered = [render(e) for e in lines]
+    rec = records(spark, record_rows([envelope(m) for m, _, _ in rendered]))
+    rows = service_logs_from_records(rec).orderBy("offset").collect()
+    assert len(rows) == len(lines)
+    for e, (_, date, extra), row in zip(lines, rendered, rows):
+        assert row["date"] == date and row["start_time"] == e["start"] and row["level"] == e["level"]
+        # The class is the text after the last colon of the bracket.
+        thread = f"{e['thread']}:{e['cls']}".rsplit(":", 1)[0]
+        assert (row["thread_name"], row["class_name"], row["line_number"]) == (thread, e["cls"], e["line"])
+        assert row["information"] == e["first"] and row["extra_information"] == extra
