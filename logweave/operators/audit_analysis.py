@@ -130,7 +130,7 @@ def audit_change_trail(audit: DataFrame, commands: Iterable[str] = CHANGE_COMMAN
 
 
 def user_activity_sessions(audit: DataFrame, gap: str = "30 minutes",
-                           bucket: str = "1 minute") -> DataFrame:
+                           bucket: str = "1 second") -> DataFrame:
     """Sessions per identity separated by at least ``gap`` of inactivity.
 
     Copies of a record count once.  A hot identity (a service user doing a

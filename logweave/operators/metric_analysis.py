@@ -37,7 +37,7 @@ def flush_hourly_stats(flush: DataFrame) -> DataFrame:
                  F.avg(F.when(~F.isnan(avg_time), avg_time)).alias("mean_avg_time")))
 
 
-def flush_counter_deltas(flush: DataFrame, bucket: str = "1 minute") -> DataFrame:
+def flush_counter_deltas(flush: DataFrame, bucket: str = "1 second") -> DataFrame:
     """Per-sample increments of the cumulative flush counter per data node.
 
     Needs ``has_flush_nanos_num_ops`` (from ``datanode_flush_checked``):
@@ -70,7 +70,7 @@ def flush_time_percentiles_approx(flush: DataFrame, accuracy: int = 10000) -> Da
 
 
 def metric_heartbeat_gaps(metrics: DataFrame, threshold_ms: int = 60_000,
-                          bucket: str = "1 minute") -> DataFrame:
+                          bucket: str = "1 second") -> DataFrame:
     """Silent periods longer than ``threshold_ms`` per envelope host and record type."""
     stamps = metrics.select("host", "record_name", "timestamp").dropDuplicates()
     slot = F.floor(F.col("timestamp") / F.lit(duration_ms(bucket)))
