@@ -150,3 +150,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, base):
         assert snapshot() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_spread_only_deals_out_thin_input(spark):
+    from logweave.sources.records import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    thin = spark.range(0, 1000, numPartitions=1)
+    assert spread(thin).rdd.getNumPartitions() == cores
