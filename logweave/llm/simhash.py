@@ -14,7 +14,7 @@ A null or wordless text has fingerprint zero and links like any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     total, ones = 0, np.zeros(64, np.int64)
     digest, shingles = xxhash.xxh64_intdigest, iter(shingles)
     while True:
-        part = np.fromiter((digest(s, SEED) for s, _ in zip(shingles, range(HASHES_AT_ONCE - 1))), np.uint64)
+        part = np.fromiter((digest(s, SEED) for s in islice(shingles, HASHES_AT_ONCE)), np.uint64)
         if not len(part):
             break
         total += len(part)
@@ -63,7 +63,7 @@ def block_masks(distance: int, blocks: int) -> list[int]:
 
 
 def close_links(points: DataFrame, distance: int, blocks: int, chunk: int = 2048) -> DataFrame:
-    """Links ``a, b`` that connect all fingerprints within ``distance`` bits.
+    """Links ``a, b`` that connect the same fingerprints as all pairs within ``distance`` bits do.
 
     ``points`` has distinct values in ``fingerprint``.  A key shared by more
     than ``chunk`` fingerprints is dealt over several lists, and every pair of
@@ -98,7 +98,10 @@ def close_links(points: DataFrame, distance: int, blocks: int, chunk: int = 2048
 
 
 def local_links(points: np.ndarray, others: np.ndarray, distance: int) -> np.ndarray:
-    """A spanning set of links among ``points``, or between ``points`` and ``others``."""
+    """Links from the first member of each group of connected points to its other members.
+
+    Close pairs are sought among ``points``, or between ``points`` and ``others``.
+    """
     both = np.concatenate([points, others])
     start = len(points) if len(others) else 0
     rows, cols = [], []

@@ -8,6 +8,7 @@ labels then train a linear classifier over votes and hashed words, which scores
 every text.
 
 A null or empty text gets no vote and the score of a text without words.
+Without texts to learn from every score is close to zero.
 """
 
 from __future__ import annotations
@@ -142,12 +143,15 @@ def fit_linear(texts: list[np.ndarray], target: np.ndarray, size: int, rounds: i
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     columns = np.concatenate([np.zeros(0, np.int64), *texts]).astype(np.int64)
     weights, speed = np.zeros(size + 1), np.zeros(size + 1)
-    common = np.bincount(columns, minlength=size) / max(len(texts), 1)
+    if not texts:
+        weights[-1] = -30
+        return weights
+    common = np.bincount(columns, minlength=size) / len(texts)
     scale = 1 / np.sqrt(common + 0.01)  # rare words learn as fast as common ones
     for _ in range(rounds):
         odds = np.bincount(rows, weights[columns], len(texts)) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - target
-        slope = np.append(np.bincount(columns, error[rows], size) / max(len(texts), 1) * scale, error.mean())
+        slope = np.append(np.bincount(columns, error[rows], size) / len(texts) * scale, error.mean())
         slope[:-1] += penalty * weights[:-1]
         speed = 0.9 * speed - 0.1 * slope
         weights = weights + speed
@@ -155,7 +159,7 @@ def fit_linear(texts: list[np.ndarray], target: np.ndarray, size: int, rounds: i
 
 
 def rate_toxicity(docs: DataFrame, learn: DataFrame, labels: DataFrame, carry=None, label: str = "toxic",
-                  doc_id: str = "doc_id", text: str = "text", sample: int = 20_000) -> DataFrame:
+                  doc_id: str = "doc_id", text: str = "text", sample: int = 10_000) -> DataFrame:
     """``row`` (the columns ``carry``) and its ``score``: how likely the text is toxic.
 
     Voters and label model learn from all of ``learn``; ``labels`` (ids and 0 or
