@@ -77,15 +77,20 @@ def learn_centroids(docs: DataFrame, label: str, clusters: int = 4, sample: int
                     text: str = "text") -> tuple[np.ndarray, list[str], np.ndarray]:
     """N-gram weights, and the label and vector of every centroid.
 
-    Weights come from all of ``docs``; centroids from at most ``sample`` texts
-    with letters per label, chosen by a hash of the text.
+    Weights come from all of ``docs``; centroids from at most ``sample``
+    different texts with letters per label, chosen by a hash of the text.
+    Labels are few, as their centroids go to every executor.
     """
     weights = inverse_frequencies(docs, text)
-    named = docs.select(F.col(label).cast("string").alias("label"), F.col(text).cast("string").alias("text"))
+    named = (docs.select(F.col(label).cast("string").alias("label"), F.col(text).cast("string").alias("text"))
+             .where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+             .withColumn("order", F.xxhash64("text")))
+    # The sample is chosen by narrow rows; only its own texts are moved, each copy once.
     order = Window.partitionBy("label").orderBy("order")
-    texts = (named.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-             .withColumn("order", F.xxhash64("text")).withColumn("place", F.row_number().over(order))
-             .where(F.col("place") <= sample).select("label", "text"))
+    last = (named.select("label", "order").distinct().withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= sample).groupBy(F.col("label").alias("of")).agg(F.max("order").alias("last")))
+    texts = named.join(F.broadcast(last), (F.col("label") == F.col("of")) & (F.col("order") <= F.col("last")))
+    texts = texts.select("label", "order", "text").dropDuplicates(["label", "order"])
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         found = cluster(np.stack([unit_vector(t, weights) for t in sorted(group.text)]), clusters)
@@ -111,7 +116,7 @@ def nearest_labels(docs: DataFrame, model: tuple[np.ndarray, list[str], np.ndarr
     return score_texts(docs, lambda: rate, {"nearest": "string", "similarity": "double"}, carry, text)
 
 
-def keep_known_languages(docs: DataFrame, label: str = "lang", least: float = 0.02, text: str = "text",
+def keep_known_languages(docs: DataFrame, label: str = "lang", least: float = 0.005, text: str = "text",
                          **settings) -> DataFrame:
     """The documents in one of the languages that ``label`` names, in their own columns.
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.texts import keep, score_texts, summarise
+from logweave.llm.texts import keep, score_texts, some_labels, summarise
 
 SYMBOLS = b"#*$%&|<>{}[]\\/=+^~_@"
 MARKS = b"!?"
@@ -92,18 +92,17 @@ class Discriminant:
 
 
 def rate_quality(docs: DataFrame, labels: DataFrame, carry=None, label: str = "quality", doc_id: str = "doc_id",
-                 text: str = "text", shrinkage: float = 0.1, doubtful: float = 0.2) -> DataFrame:
-    """``row`` (the columns ``carry``) and its ``score``: how likely ``label`` is 1.
+                 text: str = "text", shrinkage: float = 0.1, doubtful: float = 0.2,
+                 labelled: int = 100_000) -> DataFrame:
+    """``row`` (the columns ``carry``, the id among them) and its ``score``: how likely ``label`` is 1.
 
     ``labels`` has the ids and labels (0 or 1) to learn from; rows with others
-    are left out.  After a first fit, labels to which it gives less than
+    are left out, and at most ``labelled`` count.  After a first fit, labels to which it gives less than
     ``doubtful`` are taken for mistakes and left out of the second.
     """
-    described = keep(score_texts(docs, lambda: lambda t: (statistics(t),), {"x": "array<double>"}, carry, text)
-                     if carry is None or doc_id in carry else
-                     score_texts(docs, lambda: lambda t: (statistics(t),), {"x": "array<double>"},
-                                 [doc_id, *carry], text), "document-statistics")
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
+    described = keep(score_texts(docs, lambda: lambda t: (statistics(t),), {"x": "array<double>"}, carry, text),
+                     "document-statistics")
+    known = some_labels(labels, label, doc_id, labelled)
     learned = described.select(F.col("row")[doc_id].alias("id"), "x").join(known, "id").select("label", "x")
     first = Discriminant(class_sums(learned), shrinkage)
 

@@ -118,32 +118,42 @@ def local_links(points: np.ndarray, others: np.ndarray, distance: int) -> np.nda
     return np.stack([both[root[linked]], both[linked]], axis=1)
 
 
+def fingerprint_groups(marked: DataFrame, doc_id: str, distance: int, blocks: int) -> DataFrame:
+    """``fingerprint``, its smallest document id ``first_id``, and its group's ``label``."""
+    points = keep(marked.groupBy("fingerprint").agg(F.min(F.col("row")[doc_id]).alias("first_id")),
+                  "distinct-fingerprints")
+    linked = components(close_links(points, distance, blocks), "simhash")
+    return points.join(linked, points.fingerprint == linked.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
+
+
 def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", carry=None, shingle: int = 3,
                    distance: int = 3, blocks: int = 5) -> DataFrame:
     """Every document with its near-duplicate group.
 
-    Returns ``row`` (the columns ``carry``), ``fingerprint``, ``label`` (one
-    value per group) and ``component_id``: the smallest document id of the
-    group, null only where no document of it has an id.  More ``blocks`` make
-    keys longer and rarer at the cost of more rows per fingerprint; the result
-    is the same.
+    Returns ``row`` (the columns ``carry``, the id among them), ``fingerprint``
+    and ``component_id``: the smallest document id of the group, null only
+    where no document of it has an id.  More ``blocks`` make keys longer and
+    rarer at the cost of more rows per fingerprint; the result is the same.
     """
     marked = keep(fingerprints(docs, carry, shingle), "fingerprints")
-    points = keep(marked.groupBy("fingerprint").agg(F.min(F.col("row")[doc_id]).alias("first_id")),
-                  "distinct-fingerprints")
-    linked = components(close_links(points, distance, blocks), "simhash")
-    labelled = points.join(linked, points.fingerprint == linked.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
-    smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(smallest, "label").select("fingerprint", "label", "component_id")
-    return marked.join(groups, "fingerprint")
+    groups = fingerprint_groups(marked, doc_id, distance, blocks)
+    smallest = groups.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    return marked.join(groups.join(smallest, "label").select("fingerprint", "component_id"), "fingerprint")
 
 
-def one_per_group(docs: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays.
+def one_per_group(docs: DataFrame, doc_id: str = "doc_id", shingle: int = 3, distance: int = 3,
+                  blocks: int = 5) -> DataFrame:
+    """The documents without near copies: of each group one with the smallest id stays.
 
     Rows that repeat an id within a group count as copies, too.
     """
-    groups = simhash_groups(docs, doc_id, None, **settings)
-    first = groups.where(F.col("row")[doc_id].eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["label"]).select("row.*")
+    marked = keep(fingerprints(docs, None, shingle), "fingerprints")
+    groups = fingerprint_groups(marked, doc_id, distance, blocks)
+    name = lambda column: F.coalesce(column.cast("string"), F.lit("")).alias("name")
+    first = groups.groupBy("label").agg(
+        F.min(F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")).alias("first")).select(
+        "first.fingerprint", name(F.col("first.first_id")))
+    # Both steps use the same keys, so texts move once; copies have ids of their own, so no key is hot.
+    return (marked.select("*", name(F.col("row")[doc_id])).join(first, ["fingerprint", "name"])
+            .dropDuplicates(["fingerprint", "name"]).select("row.*"))

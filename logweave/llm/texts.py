@@ -114,3 +114,13 @@ def held_out(doc_id: str, folds: int, fold: int):
     """Column: does the document belong to the held-out fold?  False for a null id."""
     remainder = F.crc32(F.col(doc_id).cast("string")) % folds
     return F.coalesce(remainder == fold, F.lit(False))
+
+
+def some_labels(labels: DataFrame, label: str, doc_id: str, most: int) -> DataFrame:
+    """At most ``most`` rows ``id, label`` with label 0 or 1, chosen by a hash of the id.
+
+    Small enough to go to every executor, so that texts need not move to meet
+    their labels.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+    return F.broadcast(known.orderBy(F.xxhash64("id"), "id", "label").limit(most))

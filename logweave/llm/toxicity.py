@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.texts import score_texts, summarise
+from logweave.llm.texts import score_texts, some_labels, summarise
 
 # Insults by what they attack; each list is one voter.
 LEXICONS = {
@@ -159,14 +159,15 @@ def fit_linear(texts: list[np.ndarray], target: np.ndarray, size: int, rounds: i
 
 
 def rate_toxicity(docs: DataFrame, learn: DataFrame, labels: DataFrame, carry=None, label: str = "toxic",
-                  doc_id: str = "doc_id", text: str = "text", sample: int = 10_000) -> DataFrame:
+                  doc_id: str = "doc_id", text: str = "text", sample: int = 10_000,
+                  labelled: int = 100_000) -> DataFrame:
     """``row`` (the columns ``carry``) and its ``score``: how likely the text is toxic.
 
     Voters and label model learn from all of ``learn``; ``labels`` (ids and 0 or
-    1) only extend the word lists.  The linear classifier is fitted on at most
+    1), of which at most ``labelled`` count, only extend the word lists.  The linear classifier is fitted on at most
     ``sample`` texts of ``learn``, chosen by a hash of the text.
     """
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
+    known = some_labels(labels, label, doc_id, labelled)
     named = learn.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(known, "id")
     voters = Voters(marked_words(named, "text", "label"))
 
