@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.ngrams import ngrams
@@ -77,7 +77,7 @@ def learn_centroids(docs: DataFrame, label: str, clusters: int = 4, sample: int
                     text: str = "text") -> tuple[np.ndarray, list[str], np.ndarray]:
     """N-gram weights, and the label and vector of every centroid.
 
-    Weights come from all of ``docs``; centroids from at most ``sample``
+    Weights come from all of ``docs``; centroids from about ``sample``
     different texts with letters per label, chosen by a hash of the text.
     Labels are few, as their centroids go to every executor.
     """
@@ -85,12 +85,12 @@ def learn_centroids(docs: DataFrame, label: str, clusters: int = 4, sample: int
     named = (docs.select(F.col(label).cast("string").alias("label"), F.col(text).cast("string").alias("text"))
              .where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
              .withColumn("order", F.xxhash64("text")))
-    # The sample is chosen by narrow rows; only its own texts are moved, each copy once.
-    order = Window.partitionBy("label").orderBy("order")
-    last = (named.select("label", "order").distinct().withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= sample).groupBy(F.col("label").alias("of")).agg(F.max("order").alias("last")))
-    texts = named.join(F.broadcast(last), (F.col("label") == F.col("of")) & (F.col("order") <= F.col("last")))
-    texts = texts.select("label", "order", "text").dropDuplicates(["label", "order"])
+    # A share of all hashes gives about the wanted number; only those texts are moved, each copy once.
+    share = named.groupBy(F.col("label").alias("of")).agg(
+        (sample / F.approx_count_distinct("order")).alias("share"))
+    part = F.pmod("order", F.lit(1 << 30)) / (1 << 30)
+    texts = (named.join(F.broadcast(share), (F.col("label") == F.col("of")) & (part < F.col("share")))
+             .select("label", "order", "text").dropDuplicates(["label", "order"]))
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         found = cluster(np.stack([unit_vector(t, weights) for t in sorted(group.text)]), clusters)

@@ -42,9 +42,12 @@ def score_texts(docs: DataFrame, make: Callable[[], Callable], fields: dict[str,
     (``None`` for null) into a tuple of the values of ``fields``.  ``text`` may
     be a struct instead of a text column; the function then gets a dictionary.
     """
-    columns = [F.col(f"`{c}`") for c in (docs.columns if carry is None else carry)]
-    source = docs.select(F.struct(*columns).alias("row"),
+    names = list(docs.columns if carry is None else carry)
+    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
                          (F.col(text).cast("string") if isinstance(text, str) else text).alias("text"))
+    carried = text if isinstance(text, str) and text in names and dict(docs.dtypes)[text] == "string" else None
+    if carried:
+        source = source.select("row")  # the text is sent once
     schema = StructType([StructField("row", source.schema["row"].dataType),
                          *StructType.fromDDL(", ".join(f"{k} {v}" for k, v in fields.items()))])
     types = [ARROW_TYPES[t] for t in fields.values()]
@@ -54,7 +57,8 @@ def score_texts(docs: DataFrame, make: Callable[[], Callable], fields: dict[str,
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                values = zip(*map(score, part.column(1).to_pylist()), strict=True)
+                given = part.column(0).field(carried) if carried else part.column(1)
+                values = zip(*map(score, given.to_pylist()), strict=True)
                 arrays = [pa.array(v, t) for v, t in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=["row", *fields])
 
