@@ -1,50 +1 @@
-"""Column expressions shared by the jobs: envelope decoding, log-line
-headers, audit bodies, metric pairs and time arithmetic.
-
-Every function here returns a ``Column`` made of built-in Spark expressions,
-so the work stays in the JVM and inside whole-stage code generation where the
-expression supports it.
-"""
-
-from logweave.functions.envelope import envelope_fields, parse_document
-from logweave.functions.loglines import (
-    header_prefix,
-    header_split,
-    header_wall,
-    header_parts,
-    parse_header,
-    header_columns,
-    audit_body_fields,
-    audit_body_joined,
-    split_first_line,
-)
-from logweave.functions.metricpairs import (
-    metric_head_fields,
-    pair_array,
-    last_pair_text,
-    double_text,
-    long_text,
-)
-from logweave.functions.timecols import window_start_ms, epoch_ms, duration_ms
-
-__all__ = [
-    "envelope_fields",
-    "parse_document",
-    "header_prefix",
-    "header_split",
-    "header_wall",
-    "header_parts",
-    "parse_header",
-    "header_columns",
-    "audit_body_fields",
-    "audit_body_joined",
-    "split_first_line",
-    "metric_head_fields",
-    "pair_array",
-    "last_pair_text",
-    "double_text",
-    "long_text",
-    "window_start_ms",
-    "epoch_ms",
-    "duration_ms",
-]
+"""Column expressions shared by the jobs, made of built-in Spark functions."""

@@ -18,15 +18,19 @@ BAD_ENVELOPE = "bad_envelope"
 
 
 def parse_document(value: Column) -> Column:
-    """The value parsed as JSON into a VARIANT; NULL when NULL, empty or not JSON."""
-    return F.try_parse_json(value)
+    """The value parsed as JSON into a VARIANT; NULL when NULL, empty or not JSON.
+
+    The parser stops after the first JSON value, so the text is wrapped in an
+    array with an end mark: ``envelope_fields`` refuses whatever follows.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
 
 
 def envelope_fields(doc: Column) -> dict[str, Column]:
     """Envelope columns computed from a parsed document column.
 
     Returns ``message``, ``host``, ``path`` and ``error``: ``bad_json`` when
-    the document is NULL, ``bad_envelope`` when it is JSON but a field is
+    the document is NULL or more text follows it, ``bad_envelope`` when it is JSON but a field is
     missing, null or not a string, else NULL.  Project the document once
     (``parse_document``) and pass the projected column here, so each row is
     parsed a single time.
@@ -34,12 +38,14 @@ def envelope_fields(doc: Column) -> dict[str, Column]:
     out: dict[str, Column] = {}
     checks = []
     for name in ENVELOPE_FIELDS:
-        field = F.try_variant_get(doc, f"$.{name}", "variant")
+        field = F.try_variant_get(doc, f"$[0].{name}", "variant")
         checks.append(F.schema_of_variant(field) == F.lit("STRING"))
-        out[name] = F.try_variant_get(doc, f"$.{name}", "string")
+        out[name] = F.try_variant_get(doc, f"$[0].{name}", "string")
+    alone = ((F.try_variant_get(doc, "$[1]", "string") == F.lit("end"))
+             & F.try_variant_get(doc, "$[2]", "variant").isNull())
     is_envelope = checks[0] & checks[1] & checks[2]
     out["error"] = (
-        F.when(doc.isNull(), F.lit(BAD_JSON))
+        F.when(~F.coalesce(alone, F.lit(False)), F.lit(BAD_JSON))
         .when(F.coalesce(is_envelope, F.lit(False)), F.lit(None).cast("string"))
         .otherwise(F.lit(BAD_ENVELOPE))
     )

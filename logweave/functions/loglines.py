@@ -9,14 +9,13 @@ The header is searched for anywhere in the message, so junk before it (a
 byte-order mark, ``[stdout] ``, escape codes) is skipped.  Blanks are spaces
 or tabs.  The dash after the year is optional; a ``T`` may replace the blanks
 between date and time; every date and time field is range-checked on its
-own, so 30 February passes the pattern and is caught by the calendar check.
+own, so 30 February passes that check and is caught by the calendar.
 Milliseconds have one to three digits and are kept as logged.  The bracket
 ends at its first ``@line]`` followed by blanks, a dash and blanks; the class
 is the text after the last colon before it.
 
-Parsing is two steps so that a long message is scanned once, and only up to
-the end of its header: ``header_prefix`` finds the header, ``header_parts``
-takes the short prefix apart.  Project the prefix between the two steps.
+A long message is scanned once, and only up to the end of its header, unless
+that header's date or time is impossible; ``parse_header`` projects each step.
 """
 
 from __future__ import annotations
@@ -26,23 +25,15 @@ from pyspark.sql import functions as F
 
 BLANKS = r"[ \t]+"
 
-# Date and time; groups: year, month, day, hour, minute, second, millis.
-_STAMP = (
-    r"([0-9]{4})-?(1[0-2]|0[1-9])-(3[01]|0[1-9]|[12][0-9])(?:[ \t]+|T)"
-    r"(2[0-3]|[01][0-9]):([0-5][0-9]):([0-5][0-9]),([0-9]{1,3})"
+# One header; groups: year, month, day, hour, minute, second, millis, start
+# time, level, bracket text, line number.  Ranges are checked on the found text.
+HEADER_PATTERN = (
+    r"([0-9]{4})-?([0-9]{2})-([0-9]{2})(?:[ \t]+|T)([0-9]{2}):([0-9]{2}):([0-9]{2}),([0-9]{1,3})"
+    + BLANKS + r"\[([0-9]+)\]" + BLANKS + "-" + BLANKS + r"(\w+)" + BLANKS
+    + r"\[([^:\r\n]*:[^\r\n]*?)@(\w*|\?)\]" + BLANKS + "-" + BLANKS
 )
-# Rest of the header; groups: start time, level, bracket text, line number.
-_TAIL = (
-    BLANKS + r"\[([0-9]+)\]" + BLANKS + "-" + BLANKS + r"(\w+)" + BLANKS
-    + r"\[([^\r\n]*?:[^\r\n]*?)@(\w*|\?)\]" + BLANKS + "-" + BLANKS
-)
-
-HEADER_PATTERN = _STAMP + _TAIL
-# Everything from the start of the message to the end of its first header.
-HEADER_PREFIX_PATTERN = r"^[\s\S]*?" + HEADER_PATTERN
-_ANCHORED_HEADER = HEADER_PREFIX_PATTERN + "$"
 
-# The fields are rebuilt from the prefix in one regex pass, joined by a
+# The fields are rebuilt from the header in one regex pass, joined by a
 # control character.  The bracket text is the only free text among them, so
 # it goes last and the split is limited to 11 parts.
 _SEP = "\u0001"
@@ -52,14 +43,29 @@ BAD_HEADER = "bad_header"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
-def header_prefix(message: Column) -> Column:
-    """Message text up to the end of its first header; '' when it has none."""
-    return F.regexp_extract(message, HEADER_PREFIX_PATTERN, 0)
+def in_range(header: Column) -> Column:
+    """Are month, day, hour, minute and second of a header possible numbers?"""
+    day = F.translate(F.substring(header, 1, 10), "-", "")
+    clock = F.substring_index(header, ",", 1)
+    return (F.substring(day, 5, 2).between("01", "12") & F.substring(day, 7, 2).between("01", "31")
+            & (F.substring(clock, -8, 2) <= "23") & (F.substring(clock, -5, 2) <= "59")
+            & (F.substring(clock, -2, 2) <= "59"))
+
+
+def valid_header(first: Column, message: Column) -> Column:
+    """The first header with a possible date and time; '' when there is none.
+
+    ``first`` is the projected first match; only when its numbers are out of
+    range is the rest of the message searched for another one.
+    """
+    others = F.filter(F.regexp_extract_all(message, F.lit(HEADER_PATTERN), F.lit(0)), in_range)
+    return F.when((first == F.lit("")) | in_range(first), first).otherwise(
+        F.coalesce(F.get(others, F.lit(0)), F.lit("")))
 
 
-def header_split(prefix: Column) -> Column:
-    """The header fields of a projected ``header_prefix`` as an array of 11 strings."""
-    return F.split(F.regexp_replace(prefix, _ANCHORED_HEADER, _REBUILD), _SEP, 11)
+def header_split(header: Column) -> Column:
+    """The fields of a projected ``valid_header`` as an array of 11 strings."""
+    return F.split(F.regexp_replace(header, f"^{HEADER_PATTERN}$", _REBUILD), _SEP, 11)
 
 
 def header_wall(parts: Column, tz: str) -> Column:
@@ -68,8 +74,8 @@ def header_wall(parts: Column, tz: str) -> Column:
     return F.try_make_timestamp(year, month, day, hour, minute, second, F.lit(tz))
 
 
-def header_parts(prefix: Column, parts: Column, wall: Column, message: Column) -> dict[str, Column]:
-    """Typed header fields from projected ``header_prefix``, ``header_split`` and ``header_wall``.
+def header_parts(header: Column, parts: Column, wall: Column, message: Column) -> dict[str, Column]:
+    """Typed header fields from projected ``valid_header``, ``header_split`` and ``header_wall``.
 
     ``date`` is the normalised ``yyyy-MM-dd HH:mm:ss,S`` text with the
     milliseconds as logged; ``event_time`` is the wall time plus the
@@ -82,7 +88,7 @@ def header_parts(prefix: Column, parts: Column, wall: Column, message: Column) -
     )
     class_name = F.substring_index(bracket, ":", -1)
     thread_name = F.substring(bracket, F.lit(1), F.length(bracket) - F.length(class_name) - F.lit(1))
-    has_header = prefix != F.lit("")
+    has_header = header != F.lit("")
     return {
         "date": F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "),
                          hour, F.lit(":"), minute, F.lit(":"), second, F.lit(","), millis),
@@ -92,25 +98,27 @@ def header_parts(prefix: Column, parts: Column, wall: Column, message: Column) -
         "class_name": class_name,
         "line_number": line,
         "event_time": F.timestamp_micros(F.unix_micros(wall) + millis.try_cast("bigint") * F.lit(1000)),
-        "body": F.substring(message, F.length(prefix) + F.lit(1), F.lit(2147483647)),
+        "body": F.when(has_header, F.substring(message, F.instr(message, header) + F.length(header), F.lit(2147483647)))
+        .otherwise(message),
         "error": F.when(~has_header, F.lit(BAD_HEADER)).when(wall.isNull(), F.lit(BAD_TIMESTAMP)),
     }
 
 
 def parse_header(df, message_col: str, tz: str):
-    """``df`` with the header stage projected: ``__prefix``, ``__parts``, ``__wall``.
+    """``df`` with the header stage projected: ``__header``, ``__parts``, ``__wall``.
 
     Each step is its own projection so the optimizer keeps one evaluation of
     every regex per row; ``header_parts`` then reads the three columns.
     """
-    step1 = df.select("*", header_prefix(F.col(message_col)).alias("__prefix"))
-    step2 = step1.select("*", header_split(F.col("__prefix")).alias("__parts"))
-    return step2.select("*", header_wall(F.col("__parts"), tz).alias("__wall"))
+    found = df.select("*", F.regexp_extract(F.col(message_col), HEADER_PATTERN, 0).alias("__first"))
+    checked = found.select("*", valid_header(F.col("__first"), F.col(message_col)).alias("__header"))
+    parts = checked.select("*", header_split(F.col("__header")).alias("__parts"))
+    return parts.select("*", header_wall(F.col("__parts"), tz).alias("__wall"))
 
 
 def header_columns(message_col: str) -> dict[str, Column]:
     """``header_parts`` over the columns made by ``parse_header``."""
-    return header_parts(F.col("__prefix"), F.col("__parts"), F.col("__wall"), F.col(message_col))
+    return header_parts(F.col("__header"), F.col("__parts"), F.col("__wall"), F.col(message_col))
 
 
 def split_first_line(body: Column) -> dict[str, Column]:

@@ -18,9 +18,9 @@ BAD_METRIC_VALUE = "bad_metric_value"
 # Head: optional blanks, epoch digits, blanks, a record name without blanks.
 HEAD_PATTERN = r"^[ \t]*([0-9]+)[ \t]+([^ \t]+)[ \t]*$"
 # A decimal or scientific number, or NaN / Infinity, with an optional sign.
-DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 # A whole number with an optional sign.
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+LONG_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def metric_head_fields(message: Column) -> dict[str, Column]:

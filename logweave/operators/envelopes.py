@@ -69,37 +69,21 @@ def route_families(envelopes: DataFrame, routes: DataFrame | Mapping[str, Iterab
     """Label envelopes with their log family; unlisted topics have no row.
 
     ``routes`` is the topic configuration, either a ``topic, family`` table
-    or a mapping from family to topic names.  The configuration names a
-    handful of topics and does not grow with the data, so it becomes a
-    literal map and routing needs no join or shuffle.  With ``family`` only
-    that family's rows are returned.
+    or a mapping from family to topic names.  With ``family`` only that
+    family's rows are returned.
     """
-    pairs = route_pairs(routes)
-    mapping = F.create_map(*[F.lit(x) for pair in pairs for x in pair]) if pairs else None
-    labelled = envelopes.select(
-        "*",
-        (F.try_element_at(mapping, F.col("topic")) if mapping is not None
-         else F.lit(None).cast("string")).alias("family"),
-    ).where(F.col("family").isNotNull())
+    if not isinstance(routes, DataFrame):
+        routes = envelopes.sparkSession.createDataFrame(route_pairs(routes), "topic string, family string")
     if family is not None:
-        labelled = labelled.where(F.col("family") == F.lit(family))
-    return labelled
-
-
-MAX_ROUTES = 10_000
+        routes = routes.where(F.col("family") == F.lit(family))
+    known = routes.where(F.col("family").isNotNull()).select("topic", "family")
+    return envelopes.join(known, "topic").select(*envelopes.columns, "family")
 
 
 def route_pairs(routes: DataFrame | Mapping[str, Iterable[str]]) -> list[tuple[str, str]]:
-    """``(topic, family)`` pairs from a routes table or a family-to-topics mapping.
-
-    A routes table is the deployment's topic configuration; it is read with
-    a size check, since it is turned into a literal map.
-    """
+    """``(topic, family)`` pairs from a routes table or a family-to-topics mapping."""
     if isinstance(routes, DataFrame):
-        rows = routes.select("topic", "family").limit(MAX_ROUTES + 1).collect()
-        if len(rows) > MAX_ROUTES:
-            raise ValueError(f"topic configuration has more than {MAX_ROUTES} rows")
-        return [(r["topic"], r["family"]) for r in rows]
+        return [(r["topic"], r["family"]) for r in routes.select("topic", "family").collect()]
     return [(topic, fam) for fam, topics in routes.items() for topic in topics]
 
 

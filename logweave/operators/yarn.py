@@ -18,7 +18,7 @@ from logweave.operators.envelopes import audit_file_test, check_envelopes
 YARN_AUDIT_COLUMNS = ["topic", "partition", "offset", "time", "event_time", "user", "ip", "operation",
                       "target", "result", "app_id"]
 # Fields in order, separated by runs of blanks; values keep inner spaces.
-YARN_BODY_PATTERN = (r"(?s)USER=(.*?)[ \t]+IP=(.*?)[ \t]+OPERATION=(.*?)[ \t]+TARGET=(.*?)"
+YARN_BODY_PATTERN = (r"(?s)USER=(.*?)(?:[ \t]+IP=(.*?))?[ \t]+OPERATION=(.*?)[ \t]+TARGET=(.*?)"
                      r"[ \t]+RESULT=([^ \t]*)")
 APP_ID_PATTERN = r"[ \t]APPID=([^ \t]*)"
 
@@ -28,7 +28,7 @@ def yarn_audit_events(envelopes: DataFrame, tz: str = "UTC", name: str = "rm-aud
 
     ``time`` is epoch milliseconds of the logged wall time in ``tz`` plus the
     logged milliseconds.  ``app_id`` is NULL when the line names no
-    application.  Lines without a header, an impossible date or the five
+    application, ``ip`` when no remote call is involved.  Lines without a header, an impossible date or the other four
     fields have no row.
     """
     env = envelopes.where(audit_file_test(F.col("path"), name))
@@ -39,6 +39,7 @@ def yarn_audit_events(envelopes: DataFrame, tz: str = "UTC", name: str = "rm-aud
                            split_first_line(head["body"])["information"].alias("__info"))
     fields = {name: F.regexp_extract(F.col("__info"), YARN_BODY_PATTERN, i + 1)
               for i, name in enumerate(("user", "ip", "operation", "target", "result"))}
+    fields["ip"] = F.nullif(fields["ip"], F.lit(""))  # left out when no remote call is involved
     app = F.regexp_extract(F.col("__info"), APP_ID_PATTERN, 1)
     typed = materialize(staged.select(
         "topic", "partition", "offset",

@@ -17,7 +17,7 @@ from logweave.plans.delivery import DERBY_DRIVER, derby_url, read_jdbc, read_top
 from logweave.plans.tables import AUDIT, JMX, SERVICE, routes
 from logweave.session import scratch_folder
 from logweave.sinks.writers import read_search_files
-from logweave.sources.records import table_path
+from logweave.sources.records import read_records_stream, table_path
 from logweave.streaming import aggregates as G
 from logweave.streaming import flows as FL
 
@@ -31,7 +31,7 @@ def family_topics(spark: SparkSession, base_dir: str, family: str) -> list[str]:
 
 def family_stream(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
     """The records of a family's topics, read as a stream from the start."""
-    return FL.read_stream(spark, table_path(base_dir, FAMILY_TABLES[family]),
+    return read_records_stream(spark, table_path(base_dir, FAMILY_TABLES[family]),
                           family_topics(spark, base_dir, family))
 
 
@@ -140,7 +140,7 @@ def stream_dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of the three tables as one stream without repeated copies."""
     root = scratch_folder(spark, "dedup")
     for name in (SERVICE, AUDIT, JMX):
-        q = G.dedup_stream(FL.read_stream(spark, table_path(base_dir, name)), f"{root}/out/{name}",
+        q = G.dedup_stream(read_records_stream(spark, table_path(base_dir, name)), f"{root}/out/{name}",
                            f"{root}/checkpoint/{name}", "10 minutes")
         q.awaitTermination()
     return spark.read.parquet(*[f"{root}/out/{name}" for name in (SERVICE, AUDIT, JMX)]).select(

@@ -27,9 +27,9 @@ JMX = "jmx_records"
 ROUTES = "topic_routes"
 
 
-def records(spark: SparkSession, base_dir: str, table: str, spread_input: bool = True) -> DataFrame:
-    """A record table; ``spread_input`` spreads a single-file table before CPU-heavy parsing."""
-    return read_records(spark, table_path(base_dir, table), spread_input=spread_input)
+def records(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """A record table."""
+    return read_records(spark, table_path(base_dir, table))
 
 
 def routes(spark: SparkSession, base_dir: str) -> DataFrame:

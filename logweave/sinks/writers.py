@@ -27,7 +27,7 @@ from logweave.operators.service import DOCUMENT_FIELDS, document_id
 # Column names and declared SQL types of the relational flush table.
 FLUSH_TABLE_TYPES = {
     "timestamp": "BIGINT",
-    "hostname": "VARCHAR(4096)",
+    "hostname": "STRING",
     "flushNanosNumOps": "BIGINT",
     "flushNanosAvgTime": "DOUBLE",
 }
@@ -200,7 +200,7 @@ def bulk_ndjson_lines(documents: DataFrame, index: str = "log_test") -> DataFram
     docs = search_index_documents(documents)
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"),
                                          F.col("doc_id").alias("_id")).alias("index")))
-    source = F.to_json(F.struct(*[F.col(c) for c in DOCUMENT_FIELDS]))
+    source = F.to_json(F.struct(*[F.col(c) for c in DOCUMENT_FIELDS]), {"ignoreNullFields": "false"})
     return docs.select(F.concat(action, F.lit("\n"), source).alias("value"))
 
 

@@ -10,7 +10,6 @@ from logweave.sources.records import (
     read_routes,
     read_topics,
     subscribe,
-    spread,
 )
 
 __all__ = [
@@ -23,5 +22,4 @@ __all__ = [
     "read_routes",
     "read_topics",
     "subscribe",
-    "spread",
 ]

@@ -52,37 +52,34 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields too few partitions.
-
-    A large archive splits into many more partitions than there are cores,
-    and this returns ``df`` unchanged.  A small archive written as one row
-    group is read by one task; parsing is CPU-bound, so such input is dealt
-    round-robin over the default parallelism first.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def stream_path(path: str) -> str:
+    """A path usable as a file stream source: a folder as is, a single file as a pattern."""
+    stripped = path.rstrip("/")
+    head, _, last = stripped.rpartition("/")
+    if last.endswith(".parquet") and not any(ch in last for ch in "{}[]*?"):
+        return f"{head}/{{{last}}}"
+    return stripped
 
 
 def read_records(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
-                 spread_input: bool = True) -> DataFrame:
-    """Read an archived record table (batch), optionally keeping only ``topics``."""
+                 partitions: int | None = None) -> DataFrame:
+    """Read an archived record table (batch), optionally keeping only ``topics``.
+
+    ``partitions`` deals the records out anew, for an archive in few large row groups.
+    """
     df = spark.read.schema(RECORD_SCHEMA).parquet(path)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    return spread(df) if spread_input else df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_records_stream(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read an archived record folder as a stream, one or more files per micro-batch."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    df = reader.parquet(path)
+                        **options) -> DataFrame:
+    """Read archived records as a stream from the start, optionally keeping only ``topics``.
+
+    ``options`` go to the file source: ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bound a micro-batch.
+    """
+    df = spark.readStream.schema(RECORD_SCHEMA).options(**options).parquet(stream_path(path))
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
     return df
@@ -123,23 +120,23 @@ def subscribe(spark: SparkSession, topics: Iterable[str], bootstrap_servers: str
 
 
 def read_topics(spark: SparkSession, topics: Iterable[str], path: str | None = None,
-                stream: bool = False, bootstrap_servers: str | None = None,
-                starting_offsets: str = "latest", **options) -> DataFrame:
+                stream: bool | None = None, bootstrap_servers: str | None = None,
+                starting_offsets: str | None = None, **options) -> DataFrame:
     """Records of ``topics`` as a subscription delivers them.
 
-    With ``bootstrap_servers`` this reads Kafka (``starting_offsets`` applies,
-    default ``latest``); otherwise it reads the archive at ``path``, as a
-    batch or, with ``stream=True``, as a stream from the start.  Topic names
-    match exactly.  Columns are the record layout, key and value as strings.
+    With ``bootstrap_servers`` this reads Kafka: a live stream from ``latest``
+    by default, or with ``stream=False`` a batch from ``earliest``.  Otherwise
+    it reads the archive at ``path``: a batch, or with ``stream=True`` a
+    stream from the start.  Topic names match exactly.  Columns are the record
+    layout, key and value as strings.
     """
     topics = list(topics)
     if bootstrap_servers:
-        return subscribe(spark, topics, bootstrap_servers, starting_offsets,
-                         stream=stream, **options)
+        live = stream is not False
+        return subscribe(spark, topics, bootstrap_servers, starting_offsets or ("latest" if live else "earliest"),
+                         stream=live, **options)
     if path is None:
         raise ValueError("read_topics needs an archive path or bootstrap_servers")
     if stream:
-        return read_records_stream(spark, path, topics,
-                                   options.get("maxFilesPerTrigger"))
-    # Records are passed on as read: no parsing here that needs spreading.
-    return read_records(spark, path, topics, spread_input=False)
+        return read_records_stream(spark, path, topics, **options)
+    return read_records(spark, path, topics)

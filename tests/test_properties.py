@@ -97,8 +97,7 @@ def test_plans_stay_in_the_jvm_and_parse_once(spark, base, query):
 
 def test_record_level_jobs_shuffle_only_for_grouping(spark, base):
     plan = _plan(record_q.only_audit_file(spark, base))
-    # One exchange at most: the round-robin spread of a single-file scan.
-    assert plan.count("Exchange") <= 1 and "hashpartitioning" not in plan
+    assert "Exchange" not in plan
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, base):
@@ -113,7 +112,7 @@ def test_decoding_filtering_and_typing_do_not_shuffle(spark, base):
     from logweave.sources.records import read_records, table_path
 
     def raw(table):
-        return read_records(spark, table_path(base, table), spread_input=False)
+        return read_records(spark, table_path(base, table))
 
     audit_env = E.decode_envelopes(raw("audit_log_records"))
     jmx_records = M.metric_records_from_records(raw("jmx_records"))
@@ -121,7 +120,6 @@ def test_decoding_filtering_and_typing_do_not_shuffle(spark, base):
         audit_env,
         E.only_audit_file(audit_env),
         E.only_log_topics(E.decode_envelopes(raw("service_log_records"))),
-        E.route_families(audit_env, {"audit": ["hdfs_audit"]}),
         A.audit_events(audit_env),
         A.audit_feed(A.audit_events(audit_env)),
         S.search_documents(S.service_logs_from_records(raw("service_log_records"))),
@@ -150,12 +148,3 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, base):
         assert snapshot() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def test_spread_only_deals_out_thin_input(spark):
-    from logweave.sources.records import spread
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    thin = spark.range(0, 1000, numPartitions=1)
-    assert spread(thin).rdd.getNumPartitions() == cores

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from records import envelope, record_rows, records
 from logweave.operators import audit as A
 from logweave.operators.audit import audit_events_from_records
+from logweave.sources.records import read_records_stream, read_topics
 from logweave.streaming import aggregates as G
 from logweave.streaming import flows as FL
 
@@ -46,7 +48,7 @@ def folder_of_files(spark, batches, folder):
 
 
 def stream_of(spark, folder):
-    return FL.read_stream(spark, f"{folder}/part*", max_files_per_trigger=1)
+    return read_records_stream(spark, f"{folder}/part*", maxFilesPerTrigger=1)
 
 
 def feed_multiset(df):
@@ -165,3 +167,30 @@ def test_a_retried_batch_replaces_its_output(spark):
         FL.process_batch(batch, 7, flow, f"{work}/rejects")
     assert spark.read.parquet(f"{work}/topic").count() == 20
     assert spark.read.parquet(f"{work}/rejects").count() == 1
+
+
+def test_a_failed_flow_stops_the_running_ones(spark):
+    work = tempfile.mkdtemp(prefix="flows-")
+    folder_of_files(spark, audit_batches(1), f"{work}/in")
+
+    def deliver(rows, batch_id):
+        raise RuntimeError("sink is gone")
+
+    good = FL.audit_flow(topic_path=f"{work}/topic")
+    bad = FL.Flow("bad", good.check, good.accepted, deliver)
+    sources = {name: stream_of(spark, f"{work}/in") for name in ("good", "bad")}
+    start = time.monotonic()
+    with pytest.raises(Exception, match="sink is gone"):
+        FL.run_flows(spark, sources, {"good": good, "bad": bad}, f"{work}/checkpoints", trigger="1 second")
+    assert time.monotonic() - start < 60
+    assert not spark.streams.active
+
+
+def test_topics_stream_from_a_table_file(spark, data_dir):
+    path = f"{data_dir}/sf0.001/audit_log_records.parquet"
+    work = tempfile.mkdtemp(prefix="topics-")
+    (read_topics(spark, ["hdfs_audit"], path, stream=True).writeStream.format("parquet")
+     .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start(f"{work}/out").awaitTermination())
+    batch = read_topics(spark, ["hdfs_audit"], path)
+    assert spark.read.parquet(f"{work}/out").exceptAll(batch).count() == 0
+    assert spark.read.parquet(f"{work}/out").count() == batch.count()
