@@ -62,20 +62,22 @@ def branch_ends(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     paths = keep(messages.join(known, "parent", "left").select(
         "id", F.when(F.col("known"), F.col("parent")).alias("up"), F.col("id").alias("root"),
         F.lit(0).cast("long").alias("depth"), F.coalesce("score", F.lit(0.0)).alias("total")), "reply-paths")
+    finished, open_paths = paths.where("up is null"), paths.where("up is not null")
     jumps, left = [], None
     while True:
-        open_paths = paths.where("up is not null")
-        jumps.append(open_paths.select("id", "up"))
         before, left = left, open_paths.count()
         if left == 0 or left == before:  # only circles never get shorter
-            return paths.where("up is null").drop("up"), jumps[:-1]
-        above = paths.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("root").alias("up_root"),
-                             F.col("depth").alias("up_depth"), F.col("total").alias("up_total"))
-        paths = keep(paths.join(above, "up", "left").select(
-            "id", F.col("next").alias("up"), F.coalesce("up_root", "root").alias("root"),
-            F.when(F.col("up").isNull(), F.col("depth")).otherwise(F.col("up_depth") + 2 ** (len(jumps) - 1))
-            .alias("depth"),
-            (F.col("total") + F.coalesce("up_total", F.lit(0.0))).alias("total")), "reply-paths")
+            return finished.drop("up"), jumps
+        jumps.append(open_paths.select("id", "up"))
+        above = finished.unionByName(open_paths).select(
+            F.col("id").alias("up"), F.col("up").alias("next"), F.col("root").alias("up_root"),
+            F.col("depth").alias("up_depth"), F.col("total").alias("up_total"))
+        # Only paths that have not reached their root take part in the next round.
+        moved = keep(open_paths.join(above, "up").select(
+            "id", F.col("next").alias("up"), F.col("up_root").alias("root"),
+            (F.col("up_depth") + 2 ** (len(jumps) - 1)).alias("depth"),
+            (F.col("total") + F.col("up_total")).alias("total")), "reply-paths")
+        finished, open_paths = finished.unionByName(moved.where("up is null")), moved.where("up is not null")
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -92,11 +94,11 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     chosen = (paths.join(answered, "id", "left_anti").withColumn("rank", F.row_number().over(best))
               .where(F.col("rank") <= branches))
     # Ancestors at every distance: each round adds those further up by half the last step.
-    members = chosen.select(F.col("id").alias("leaf"), "root", "rank", "id", "depth")
+    members = keep(chosen.select(F.col("id").alias("leaf"), "root", "rank", "id", "depth"), "reply-branches")
     for power in reversed(range(len(jumps))):
         further = members.join(jumps[power], "id").select(
             "leaf", "root", "rank", F.col("up").alias("id"), (F.col("depth") - 2 ** power).alias("depth"))
-        members = keep(members.unionByName(further), "reply-branches")
+        members = members.unionByName(keep(further, "reply-branches"))
     turn = F.struct("depth", escaped_role(F.coalesce("role", F.lit(""))).alias("role"),
                     escaped(F.coalesce("text", F.lit(""))).alias("text"))
     turns = (members.join(messages.select("id", "role", "text"), "id").groupBy("root", "leaf", "rank")
