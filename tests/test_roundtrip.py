@@ -68,6 +68,7 @@ def test_metric_lines_round_trip(spark, lines):
 
 
 def test_bulk_lines_pair_action_and_source(spark, data_dir):
+    from logweave.operators.service import DOCUMENT_FIELDS
     from logweave.plans import delivery, service
     base = f"{data_dir}/sf0.001"
     lines = [r["line"] for r in delivery.search_bulk_ndjson(spark, base).collect()]
@@ -79,7 +80,7 @@ def test_bulk_lines_pair_action_and_source(spark, data_dir):
         topic, partition, offset = meta["_id"].rsplit("/", 2)
         doc = docs[(topic, int(partition), int(offset))]
         assert meta["_index"] == "log_test"
-        assert json.loads(source) == {k: doc[k] for k in json.loads(source)}
+        assert json.loads(source) == {k: doc[k] for k in DOCUMENT_FIELDS}
 
 
 def test_backfill_folders_hold_the_typed_tables(spark, data_dir):
