@@ -116,11 +116,14 @@ def nearest_labels(docs: DataFrame, model: tuple[np.ndarray, list[str], np.ndarr
     return score_texts(docs, lambda: rate, {"nearest": "string", "similarity": "double"}, carry, text)
 
 
-def keep_known_languages(docs: DataFrame, label: str = "lang", least: float = 0.005, text: str = "text",
-                         **settings) -> DataFrame:
+def keep_known_languages(docs: DataFrame, label: str = "lang", least: float = 0.05, brief: int = 200,
+                         text: str = "text", **settings) -> DataFrame:
     """The documents in one of the languages that ``label`` names, in their own columns.
 
-    Goes: what has no letter, and what has a similarity under ``least`` to all centroids.
+    Goes: what has no letter, and what has a similarity under ``least`` to all
+    centroids.  Texts under ``brief`` characters hold too few n-grams for a
+    reliable distance, so they only need a letter.
     """
     rated = nearest_labels(docs, learn_centroids(docs, label, text=text, **settings), None, text)
-    return rated.where((F.col("nearest") != UNKNOWN) & (F.col("similarity") >= least)).select("row.*")
+    near = (F.col("similarity") >= least) | (F.length(F.col("row")[text]) < brief)
+    return rated.where((F.col("nearest") != UNKNOWN) & near).select("row.*")

@@ -35,6 +35,14 @@ def test_languages(spark):
     assert language.keep_known_languages(docs.limit(0)).count() == 0
 
 
+def test_long_texts_far_from_every_language_go(spark):
+    foreign = "все люди рождаются свободными и равными в своем достоинстве и правах " * 5
+    known = [(i, prose(i, 60), "en", "a") for i in range(100, 160)]
+    docs = documents(spark, [*known, (1, foreign, None, "a"), (2, foreign[:60], None, "a")])
+    left = {r.doc_id for r in language.keep_known_languages(docs).collect()}
+    assert left == {2, *range(100, 160)}
+
+
 def test_quality_tells_junk_from_prose(spark):
     rows = [(i, prose(i, 60) + "." if i % 2 else " ".join(f"{w}###" for w in prose(i, 60).split()), "en", "a")
             for i in range(100, 300)]
