@@ -90,6 +90,15 @@ def is_signed_token(header: bytes) -> bool:
     return isinstance(value, dict) and isinstance(value.get("alg"), str)
 
 
+def code_points(data: bytes, places: set[int]) -> dict[int, int]:
+    """Code points before each byte position, counted in one pass."""
+    out, at, count = {}, 0, 0
+    for place in sorted(places):
+        count += len(data[at:place].decode())
+        out[place], at = count, place
+    return out
+
+
 def secrets(text: str | None) -> list[tuple[int, int, str]]:
     """Start, end and kind of every secret in a text, in order."""
     data = (text or "").encode("utf-8", "replace")
@@ -109,7 +118,8 @@ def secrets(text: str | None) -> list[tuple[int, int, str]]:
     if b"eyJ" in data:
         found += [(*m.span(), "signed_token") for m in SIGNED.finditer(data) if is_signed_token(m[1])]
     if found and not data.isascii():
-        found = [(len(data[:a].decode()), len(data[:b].decode()), kind) for a, b, kind in found]
+        places = code_points(data, {x for a, b, _ in found for x in (a, b)})
+        found = [(places[a], places[b], kind) for a, b, kind in found]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
