@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timecols import duration_ms, window_start_ms
 from logweave.operators.audit import only_allowed
 from logweave.operators.records import IDENTITY
-from logweave.operators.sequence import sessionize, with_running_max_before
+from logweave.operators.sequence import with_running_max_before
 
 HOUR_MS = 3_600_000
 # Sketch precision for approximate distinct counts: 2^12 registers, about
@@ -129,22 +129,48 @@ def audit_change_trail(audit: DataFrame, commands: Iterable[str] = CHANGE_COMMAN
                     "src", "dst", "perm"))
 
 
-def user_activity_sessions(audit: DataFrame, gap: str = "30 minutes",
-                           bucket: str = "1 second") -> DataFrame:
+def user_activity_sessions(audit: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Sessions per identity separated by at least ``gap`` of inactivity.
 
-    Copies of a record count once.  A hot identity (a service user doing a
-    large share of all actions) is scanned in ``bucket`` slices of time; see
-    ``logweave.operators.sequence.sessionize``.  The final per-session counts
-    use partial aggregation, so a long busy session is not one task's work.
+    Copies of a record count once.  Events of one identity in the same slot of
+    ``gap`` width always share a session, so they are counted per slot first;
+    only slots are then put in order, and their number depends on the time
+    span, not on how busy an identity is.
     """
-    gap_ms, bucket_ms = duration_ms(gap), duration_ms(bucket)
-    events = audit.select("topic", "partition", "offset", "ugi", "time").dropDuplicates(IDENTITY)
-    slot = F.floor(F.col("time") / F.lit(bucket_ms))
-    sessions = sessionize(events, ["ugi"], "time", gap_ms, slot, tie_break=["topic", "partition", "offset"])
-    return (sessions.groupBy("ugi", F.col("session_start").alias("session_start_ms"))
-            .agg(F.max("time").alias("session_last_ms"), _count().alias("actions"))
-            .select("ugi", "session_start_ms", "session_last_ms", "actions"))
+    gap_ms = duration_ms(gap)
+    events = audit.select("topic", "partition", "offset", "ugi", "time").distinct()
+    slots = (events.groupBy("ugi", F.floor(F.col("time") / F.lit(gap_ms)).alias("slot"))
+             .agg(F.min("time").alias("first"), F.max("time").alias("last"), _count().alias("n")))
+    order = Window.partitionBy("ugi").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(order) >= F.lit(gap_ms), F.lit(True))
+    numbered = slots.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(order))
+    return (numbered.groupBy("ugi", "session")
+            .agg(F.min("first").alias("session_start_ms"), F.max("last").alias("session_last_ms"),
+                 F.sum("n").alias("actions"))
+            .drop("session"))
+
+
+def directories(path: Column) -> Column:
+    """The directories a path lies in, from ``/`` down; none unless it starts with ``/``."""
+    parts = F.filter(F.split(path, "/"), lambda part: part != F.lit(""))
+    depths = F.sequence(F.lit(0), F.greatest(F.size(parts) - F.lit(1), F.lit(0)))
+    above = F.transform(depths, lambda n: F.concat(F.lit("/"), F.array_join(F.slice(parts, 1, n), "/")))
+    return F.when(path.startswith("/"), above).otherwise(F.array().cast("array<string>"))
+
+
+def directory_activity(audit: DataFrame) -> DataFrame:
+    """Per directory: permitted actions at any depth below it, their users and time span.
+
+    Shows busy subtrees and data that nobody has touched for long.  An event
+    counts once in each directory that its source or destination lies in;
+    copies of a record count once.
+    """
+    events = only_allowed(audit).select("topic", "partition", "offset", "ugi", "time", "src", "dst").distinct()
+    touched = F.array_union(directories(F.coalesce("src", F.lit(""))), directories(F.coalesce("dst", F.lit(""))))
+    return (events.select("ugi", "time", F.explode(touched).alias("directory"))
+            .groupBy("directory")
+            .agg(_count().alias("actions"), F.count_distinct("ugi").alias("users"),
+                 F.min("time").alias("first_time"), F.max("time").alias("last_time")))
 
 
 def late_audit_events(audit: DataFrame, delay: str = "10 minutes", bucket: str = "1 second") -> DataFrame:
@@ -161,7 +187,7 @@ def late_audit_events(audit: DataFrame, delay: str = "10 minutes", bucket: str =
               .select("*", F.unix_micros("event_time").alias("__event_us"),
                       F.unix_micros("arrival_time").alias("__arrival_us")))
     slot = F.floor(F.col("__arrival_us") / F.lit(bucket_ms * 1000))
-    marked = with_running_max_before(events, ["__arrival_us", "partition", "offset", "topic"], slot,
+    marked = with_running_max_before(events, ["__arrival_us", "partition", "offset"], slot,
                                      "__event_us", alias="__max_before")
     watermark = F.col("__max_before") - F.lit(delay_ms * 1000)
     return (marked.where(F.col("__event_us") < watermark)

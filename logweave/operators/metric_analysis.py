@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timecols import duration_ms, window_start_ms
@@ -37,7 +37,7 @@ def flush_hourly_stats(flush: DataFrame) -> DataFrame:
                  F.avg(F.when(~F.isnan(avg_time), avg_time)).alias("mean_avg_time")))
 
 
-def flush_counter_deltas(flush: DataFrame, bucket: str = "1 second") -> DataFrame:
+def flush_counter_deltas(flush: DataFrame, bucket: str = "1 hour") -> DataFrame:
     """Per-sample increments of the cumulative flush counter per data node.
 
     Needs ``has_flush_nanos_num_ops`` (from ``datanode_flush_checked``):
@@ -47,7 +47,7 @@ def flush_counter_deltas(flush: DataFrame, bucket: str = "1 second") -> DataFram
     """
     rows = (flush.where(F.col("has_flush_nanos_num_ops"))
             .select("topic", "partition", "offset", "hostname", "timestamp", "flush_nanos_num_ops")
-            .dropDuplicates(IDENTITY))
+            .distinct())
     slot = F.floor(F.col("timestamp") / F.lit(duration_ms(bucket)))
     prev = with_previous(rows, ["hostname"], ["timestamp", "partition", "offset", "topic"], slot,
                          ["flush_nanos_num_ops"])
@@ -69,16 +69,19 @@ def flush_time_percentiles_approx(flush: DataFrame, accuracy: int = 10000) -> Da
             .select("hostname", "samples", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95")))
 
 
-def metric_heartbeat_gaps(metrics: DataFrame, threshold_ms: int = 60_000,
-                          bucket: str = "1 second") -> DataFrame:
-    """Silent periods longer than ``threshold_ms`` per envelope host and record type."""
-    stamps = metrics.select("host", "record_name", "timestamp").dropDuplicates()
-    slot = F.floor(F.col("timestamp") / F.lit(duration_ms(bucket)))
-    prev = with_previous(stamps, ["host", "record_name"], ["timestamp"], slot, ["timestamp"])
-    gap = F.col("timestamp") - F.col("prev_timestamp")
-    return (prev.where(gap > F.lit(threshold_ms))
-            .select("host", "record_name", F.col("prev_timestamp").alias("gap_start_ms"),
-                    F.col("timestamp").alias("gap_end_ms"), gap.alias("gap_ms")))
+def metric_heartbeat_gaps(metrics: DataFrame, threshold_ms: int = 60_000) -> DataFrame:
+    """Silent periods longer than ``threshold_ms`` per envelope host and record type.
+
+    No silence fits between two samples in one slot of that width, so only the
+    first and last sample of each slot are put in order.
+    """
+    slot = F.floor(F.col("timestamp") / F.lit(threshold_ms))
+    slots = (metrics.groupBy("host", "record_name", slot.alias("slot"))
+             .agg(F.min("timestamp").alias("gap_end_ms"), F.max("timestamp").alias("last")))
+    before = F.lag("last").over(Window.partitionBy("host", "record_name").orderBy("slot"))
+    gaps = slots.select("host", "record_name", before.alias("gap_start_ms"), "gap_end_ms")
+    return (gaps.withColumn("gap_ms", F.col("gap_end_ms") - F.col("gap_start_ms"))
+            .where(F.col("gap_ms") > F.lit(threshold_ms)))
 
 
 def host_name_mismatch(flush: DataFrame) -> DataFrame:
@@ -87,17 +90,6 @@ def host_name_mismatch(flush: DataFrame) -> DataFrame:
             .groupBy("host", "hostname").agg(_count().alias("records")))
 
 
-def latest_flush_per_host(flush: DataFrame) -> DataFrame:
-    """Latest flush row per data node by (timestamp, partition, offset)."""
-    latest = F.max(F.struct("timestamp", "partition", "offset", "flush_nanos_num_ops",
-                            "flush_nanos_avg_time"))
-    return (flush.groupBy("hostname").agg(latest.alias("__l"))
-            .select("hostname", F.col("__l.timestamp").alias("timestamp"),
-                    F.col("__l.flush_nanos_num_ops").alias("flush_nanos_num_ops"),
-                    F.col("__l.flush_nanos_avg_time").alias("flush_nanos_avg_time"),
-                    F.col("__l.partition").alias("partition"), F.col("__l.offset").alias("offset")))
-
-
 # RPC metrics of interest: (pair name, column, kind, default).
 RPC_FIELDS = (
     ("RpcQueueTimeAvgTime", "queue_time", "double", None),
@@ -125,6 +117,53 @@ def rpc_latency_hourly(metrics: DataFrame) -> DataFrame:
                  F.max("call_queue_length").alias("max_call_queue_length")))
 
 
+# The same metrics as plain numbers, for name nodes.
+NAMENODE_FIELDS = tuple((pair, column, "double", default) for pair, column, _, default in RPC_FIELDS)
+MINUTE_MS, DAY_MS = 60_000, 86_400_000
+
+
+def _finite(name: str):
+    """The number, or NULL for NaN and infinities."""
+    return F.when(F.abs(name) < F.lit(float("inf")), F.col(name))
+
+
+def namenode_rpc_saturation(metrics: DataFrame) -> DataFrame:
+    """Per name node and minute: call-queue length, queue and processing time, and whether calls pile up.
+
+    A name node is ``overloaded`` when calls wait longer than they run.  Copies
+    of a record count once; missing and non-finite numbers are left out.
+    """
+    rpc = metrics.where(F.col("path").contains("hadoop-metrics-namenode")
+                        & F.col("record_name").isin("rpc.rpc", "dfs.FSNamesystem"))
+    typed = typed_metrics(rpc, NAMENODE_FIELDS, [*IDENTITY, "host", "timestamp"], strict=False)
+    rows = typed.select(*IDENTITY, "host", "timestamp",
+                        *[_finite(c).alias(c) for _, c, _, _ in NAMENODE_FIELDS]).distinct()
+    return (rows.groupBy("host", window_start_ms(F.col("timestamp"), MINUTE_MS).alias("minute_start_ms"))
+            .agg(_count().alias("samples"),
+                 F.avg("call_queue_length").alias("mean_queue_length"),
+                 F.max("call_queue_length").alias("max_queue_length"),
+                 F.avg("queue_time").alias("mean_queue_time"),
+                 F.avg("processing_time").alias("mean_processing_time"))
+            .withColumn("overloaded", F.col("mean_queue_time") > F.col("mean_processing_time")))
+
+
+def slow_datanodes(flush: DataFrame, factor: float = 3) -> DataFrame:
+    """Hosts whose mean flush time of a day exceeds ``factor`` times the fleet's median, as failing disks do.
+
+    Needs ``host`` and ``has_flush_nanos_avg_time``.  Copies of a record count
+    once; non-finite values are left out.
+    """
+    rows = (flush.where(F.col("has_flush_nanos_avg_time"))
+            .select(*IDENTITY, "host", "timestamp", _finite("flush_nanos_avg_time").alias("flush_time"))
+            .where(F.col("flush_time").isNotNull()).distinct())
+    nodes = (rows.groupBy("host", window_start_ms(F.col("timestamp"), DAY_MS).alias("day_start_ms"))
+             .agg(_count().alias("samples"), F.avg("flush_time").alias("mean_flush_time")))
+    fleet = nodes.groupBy("day_start_ms").agg(F.median("mean_flush_time").alias("fleet_median"))
+    return (nodes.join(fleet, "day_start_ms")
+            .where(F.col("mean_flush_time") > F.lit(factor) * F.col("fleet_median"))
+            .select("host", "day_start_ms", "samples", "mean_flush_time", "fleet_median"))
+
+
 # Node manager metrics: (pair name, column, kind, default).
 NODEMANAGER_FIELDS = (
     ("AllocatedGB", "allocated_gb", "double", None),

@@ -62,11 +62,16 @@ def with_running_max_before(df: DataFrame, order: Sequence[str], bucket: Column,
 
     A global running maximum: each bucket scans its own rows, and the
     maximum of all earlier buckets comes from the small per-bucket table.
+    Rows equal in ``order`` are not earlier than each other.
     """
     order = list(order)
     b = _bucketed(df, bucket)
     w = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = b.select("*", F.max(value).over(w).alias("__in_bucket"))
+    before = b.select("*", F.max(value).over(w).alias("__before"))
+    # Of rows equal in the order, the first one scanned has seen only earlier rows: its value is NULL or the least.
+    ties = Window.partitionBy("__bucket", *order)
+    least = F.min(F.struct(F.col("__before").isNotNull(), "__before")).over(ties)
+    scanned = before.select("*", least["__before"].alias("__in_bucket")).drop("__before")
     # Derived from the scanned rows, which are already partitioned by bucket,
     # so the input is shuffled once and read by both branches.
     per_bucket = scanned.groupBy("__bucket").agg(F.max(value).alias("__bucket_max"))
@@ -77,38 +82,18 @@ def with_running_max_before(df: DataFrame, order: Sequence[str], bucket: Column,
                          F.greatest(F.col("__in_bucket"), F.col("__earlier")).alias(alias))
 
 
-def sessionize(df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, bucket: Column,
-               tie_break: Sequence[str] = ()) -> DataFrame:
-    """Add ``session_start`` to every row: the time of the first event of its session.
+def with_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str,
+                alias: str = "latest") -> DataFrame:
+    """Add the greatest ``value`` of each row and those before it in its ``keys`` group.
 
-    Within each key, ordered by ``time_col`` (then ``tie_break``), a session
-    starts at the first event and at every event at least ``gap_ms`` after
-    the previous one.  Each ``(key, bucket)`` slice is scanned on its own; a
-    table with one row per slice carries the last time and the open
-    session's start from slice to slice.
+    When ``value`` is a struct that begins with the ordering time and is NULL on
+    some rows, that is the latest one known at the row.
     """
-    keys, tie_break = list(keys), list(tie_break)
-    order = [time_col, *tie_break]
-    b = _bucketed(df, bucket)
-    w = Window.partitionBy(*keys, "__bucket").orderBy(*order)
-    t = F.col(time_col)
-    prev = F.lag(time_col).over(w)
-    flagged = b.select("*", (prev.isNotNull() & (t - prev >= F.lit(gap_ms))).alias("__internal"))
-    filled = flagged.select(
-        "*", F.last(F.when(F.col("__internal"), t), ignorenulls=True)
-        .over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__fill"))
-    slices = (filled.groupBy(*keys, "__bucket")
-              .agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"),
-                   F.max(F.when(F.col("__internal"), t)).alias("__last_internal")))
-    wb = Window.partitionBy(*keys).orderBy("__bucket")
-    prev_last = F.lag("__last").over(wb)
-    opened = slices.select(
-        *keys, "__bucket", "__first", "__last_internal",
-        (prev_last.isNull() | (F.col("__first") - prev_last >= F.lit(gap_ms))).alias("__first_starts"))
-    carried = opened.select(
-        *keys, "__bucket", "__first", "__first_starts",
-        F.last(F.coalesce(F.col("__last_internal"), F.when(F.col("__first_starts"), F.col("__first"))),
-               ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("__carried"))
-    joined = filled.join(carried, [*keys, "__bucket"], "left")
-    start = F.coalesce(F.col("__fill"), F.when(F.col("__first_starts"), F.col("__first")), F.col("__carried"))
-    return joined.select(*[F.col(c) for c in df.columns], start.alias("session_start"))
+    keys = list(keys)
+    w = Window.partitionBy(*keys, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = _bucketed(df, bucket).select("*", F.max(value).over(w).alias("__in_bucket"))
+    wb = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (scanned.groupBy(*keys, "__bucket").agg(F.max(value).alias("__greatest"))
+               .select(*keys, "__bucket", F.max("__greatest").over(wb).alias("__earlier")))
+    return scanned.join(earlier, [*keys, "__bucket"], "left").select(
+        *[F.col(c) for c in df.columns], F.greatest("__in_bucket", "__earlier").alias(alias))

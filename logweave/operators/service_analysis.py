@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.timecols import duration_ms
 from logweave.operators.audit_analysis import top_k
+from logweave.operators.sequence import with_latest
 
 ERROR_LEVELS = ("ERROR", "FATAL")
 
@@ -94,3 +96,42 @@ def error_bursts(logs: DataFrame, width: str = "1 minute", threshold: int = 10)
             .agg(_count().alias("errors"))
             .where(F.col("errors") >= F.lit(threshold))
             .select("host", F.col("w.start").alias("window_start"), "errors"))
+
+
+# A run of ASCII letters, digits and underscores with a digit in it; tried only where a run starts.
+VARIABLE_PART = r"(?<![A-Za-z0-9_])[A-Za-z_]*+[0-9][A-Za-z0-9_]*+"
+
+
+def log_message_patterns(logs: DataFrame) -> DataFrame:
+    """Lines per topic and message pattern, with hosts, errors and when the pattern was first and last seen.
+
+    A pattern is the message with every word that holds a digit replaced by
+    ``*``, so new kinds of trouble stand out.  Repeats count each time.
+    """
+    return (logs.groupBy("topic", F.regexp_replace("information", VARIABLE_PART, "*").alias("pattern"))
+            .agg(_count().alias("lines"), F.count_if(_is_error()).alias("error_lines"),
+                 F.count_distinct("host").alias("hosts"),
+                 F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")))
+
+
+def error_jvm_context(logs: DataFrame, jvm: DataFrame, bucket: str = "1 hour") -> DataFrame:
+    """Every error line with the latest JVM sample of its host at or before it.
+
+    ``logs`` must be read with the clock of the samples (UTC).  Copies of a
+    record count once.  Both inputs are put in one order per host and scanned
+    in ``bucket`` slices; a line without an earlier sample keeps NULLs.
+    """
+    measured = ["gc_count", "gc_time_millis", "mem_heap_used_m"]
+    line = ["topic", "partition", "offset", "event_time", "class_name", "information"]
+    errors = (logs.where(_is_error()).select("host", *line).distinct()
+              .select("host", F.unix_millis("event_time").alias("at"), F.lit(1).alias("kind"),
+                      F.struct(*line).alias("line")))
+    samples = (jvm.select("host", "timestamp", "topic", "partition", "offset", "path", *measured).distinct()
+               .select("host", F.col("timestamp").alias("at"), F.lit(0).alias("kind"),
+                       F.struct("timestamp", "topic", "partition", "offset", "path", *measured).alias("sample")))
+    both = errors.unionByName(samples, allowMissingColumns=True)
+    known = with_latest(both, ["host"], ["at", "kind"], F.floor(F.col("at") / F.lit(duration_ms(bucket))), "sample")
+    return known.where(F.col("kind") == F.lit(1)).select(
+        "line.topic", "line.partition", "line.offset", "host", "line.event_time", "line.class_name",
+        "line.information", F.col("latest.path").alias("sample_path"),
+        (F.col("at") - F.col("latest.timestamp")).alias("sample_age_ms"), *[f"latest.{c}" for c in measured])

@@ -140,3 +140,8 @@ def yarn_audit_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def yarn_operation_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resource-manager requests per operation and result."""
     return Y.yarn_operation_outcomes(Y.yarn_audit_events_from_records(records(spark, base_dir, AUDIT)))
+
+
+def directory_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Permitted actions, users and time span below every directory."""
+    return AA.directory_activity(audit_events_of(spark, base_dir))

@@ -60,11 +60,10 @@ def write_audit_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Index the search documents twice (a retry); return the index content, one per id."""
+    """Index the search documents; return the index content, one per id."""
     path = scratch_folder(spark, "index-running_log")
     docs = S.search_documents(service_logs_of(spark, base_dir))
     W.write_search_files(docs, path)
-    W.write_search_files(docs, path)
     return W.read_search_files(spark, path)
 
 

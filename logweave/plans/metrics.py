@@ -75,11 +75,6 @@ def host_name_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return MA.host_name_mismatch(flush_rows_of(spark, base_dir, keep=["host"]))
 
 
-def latest_flush_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest flush row per data node."""
-    return MA.latest_flush_per_host(flush_rows_of(spark, base_dir))
-
-
 def arrival_lag_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrival lag of audit events (logged time) and metric records (sample time)."""
     audit = audit_events_from_records(records(spark, base_dir, AUDIT), keep=["arrival_time"]).select(
@@ -99,3 +94,13 @@ def rpc_latency_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def nodemanager_capacity_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Node-manager memory and failed containers per host and hour."""
     return MA.nodemanager_capacity_hourly(metric_records_of(spark, base_dir))
+
+
+def namenode_rpc_saturation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Call-queue length and times of every name node, minute by minute."""
+    return MA.namenode_rpc_saturation(metric_records_of(spark, base_dir))
+
+
+def slow_datanodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data nodes that flush over three times slower than the fleet's median on a day."""
+    return MA.slow_datanodes(flush_rows_of(spark, base_dir, keep=["host"]))

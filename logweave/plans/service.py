@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.operators import service as S
 from logweave.operators import service_analysis as SA
 from logweave.operators.envelopes import decode_envelopes
-from logweave.plans.tables import AUDIT, JMX, SERVICE, records, service_logs_of
+from logweave.operators.metrics import jvm_gc_metrics
+from logweave.plans.tables import AUDIT, JMX, SERVICE, metric_records_of, records, service_logs_of
 
 
 def service_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,3 +56,14 @@ def host_log_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     envs = [decode_envelopes(records(spark, base_dir, t)) for t in (SERVICE, AUDIT, JMX)]
     union = envs[0].unionByName(envs[1]).unionByName(envs[2])
     return SA.host_log_volume(union)
+
+
+def log_message_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Message patterns per topic, with when each was first and last seen."""
+    return SA.log_message_patterns(service_logs_of(spark, base_dir))
+
+
+def error_jvm_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every error line beside the latest JVM sample of its host."""
+    logs = S.service_logs_from_records(records(spark, base_dir, SERVICE), tz="UTC")
+    return SA.error_jvm_context(logs, jvm_gc_metrics(metric_records_of(spark, base_dir)))

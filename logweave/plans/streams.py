@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators.envelopes import route_pairs
+from logweave.operators.envelopes import decode_envelopes, only_metric_files, route_pairs
+from logweave.operators.metrics import datanode_flush, metric_records
 from logweave.plans.delivery import DERBY_DRIVER, derby_url, read_jdbc, read_topic_folder
 from logweave.plans.tables import AUDIT, JMX, SERVICE, routes
 from logweave.session import scratch_folder
@@ -136,6 +137,15 @@ def command_counts_stream_append(spark: SparkSession, base_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/out").select("window_start_ms", "cmd", "n")
 
 
+def latest_flush_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the flush samples into a table that keeps the latest one per data node; return the table."""
+    root = scratch_folder(spark, "latest-flush")
+    samples = read_records_stream(spark, table_path(base_dir, JMX))
+    flush = datanode_flush(metric_records(only_metric_files(decode_envelopes(samples))))
+    G.latest_flush_stream(flush, f"{root}/updates", f"{root}/checkpoint").awaitTermination()
+    return G.current_rows(spark.read.parquet(f"{root}/updates"))
+
+
 def stream_dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of the three tables as one stream without repeated copies."""
     root = scratch_folder(spark, "dedup")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import audit_analysis as AA
 from logweave.operators import metric_analysis as MA
-from logweave.operators.sequence import with_previous, with_running_max_before
+from logweave.operators.sequence import with_latest, with_previous, with_running_max_before
 
 
 def make_events(spark, seed=7):
@@ -45,10 +45,29 @@ def brute_sessions(rows, gap_ms):
 
 def test_sessions_equal_brute_force(spark):
     events = make_events(spark)
-    got = sorted(tuple(r) for r in AA.user_activity_sessions(events, "30 minutes", bucket="1 hour").collect())
-    assert got == brute_sessions(events.collect(), 30 * 60_000)
-    small_buckets = sorted(tuple(r) for r in AA.user_activity_sessions(events, "30 minutes", bucket="1 minute").collect())
-    assert small_buckets == got
+    for minutes in (1, 30, 600):
+        got = sorted(tuple(r) for r in AA.user_activity_sessions(events, f"{minutes} minutes").collect())
+        assert got == brute_sessions(events.collect(), minutes * 60_000)
+
+
+def test_heartbeat_gaps_equal_brute_force(spark):
+    events = make_events(spark).selectExpr("ugi AS host", "'r' AS record_name", "time AS timestamp")
+    times = {}
+    for r in events.collect():
+        times.setdefault(r.host, set()).add(r.timestamp)
+    want = sorted((host, "r", a, b, b - a) for host, found in times.items()
+                  for a, b in zip(sorted(found), sorted(found)[1:]) if b - a > 60_000)
+    assert want and sorted(tuple(r) for r in MA.metric_heartbeat_gaps(events).collect()) == want
+
+
+def test_latest_value_across_buckets(spark):
+    rnd = random.Random(3)
+    rows = [("a" if i % 3 else "b", t, t if rnd.random() < 0.1 else None)
+            for i, t in enumerate(sorted(rnd.sample(range(10_000), 300)))]
+    df = spark.createDataFrame(rows, "k string, t bigint, v bigint").repartition(5)
+    got = {r.t: r.latest for r in with_latest(df, ["k"], ["t"], F.floor(F.col("t") / 500), "v").collect()}
+    for k, t, _ in rows:
+        assert got[t] == max((v for key, at, v in rows if key == k and at <= t and v is not None), default=None)
 
 
 def test_previous_value_across_buckets(spark):
@@ -73,6 +92,12 @@ def test_running_max_before(spark):
         best = v if best is None else max(best, v)
 
 
+def test_running_max_leaves_out_ties(spark):
+    df = spark.createDataFrame([(1, 5), (1, 9), (2, 3), (2, 20), (3, 1)], "k bigint, v bigint")
+    got = sorted((r.k, r.v, r.max_before) for r in with_running_max_before(df, ["k"], F.lit(0), "v").collect())
+    assert got == [(1, 5, None), (1, 9, None), (2, 3, 9), (2, 20, 9), (3, 1, 20)]
+
+
 def test_counter_deltas_treat_drops_as_restarts(spark):
     rows = [("hdfs_jmx", 0, i, "dn1", 1000 * i, v, True) for i, v in enumerate([5, 9, 9, 2, 4])]
     flush = spark.createDataFrame(rows, "topic string, partition int, offset bigint, hostname string, "
