@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from logweave.operators.validation import check_audit, check_jmx, check_running,
 from logweave.plans.tables import AUDIT, JMX, SERVICE, audit_events_of, flush_rows_of, records, service_logs_of
 from logweave.session import scratch_folder
 from logweave.sinks import writers as W
+from logweave.sources.records import BATCH_BYTES, read_records_stream, table_path
 from logweave.operators.metrics import FLUSH_COLUMNS
 from logweave.operators.service import SERVICE_COLUMNS
 from logweave.operators.audit import AUDIT_COLUMNS
@@ -79,34 +81,37 @@ def audit_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.audit_view(audit_events_of(spark, base_dir), "info")
 
 
-def archive_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay the archive in one batch into four folders; return their row counts.
+def archive_backfill(spark: SparkSession, base_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Replay the archive into four folders; return their row counts.
 
-    Each record table is parsed once: the checked table is persisted and both
-    its accepted rows and its rejects are written from it.
+    Each record table is read as a stream until consumed, in micro-batches of
+    about ``batch_bytes``.  A batch is parsed once: it is persisted while its
+    accepted rows and its rejects are written, each to a sub-folder of its own
+    that a retry replaces.
     """
-    from pyspark import StorageLevel
-
     root = scratch_folder(spark, "backfill")
-    outputs = {
-        "service_logs": (check_running(records(spark, base_dir, SERVICE)),
-                         lambda ok: ok.select(*SERVICE_COLUMNS)),
-        "audit_events": (check_audit(records(spark, base_dir, AUDIT)),
-                         lambda ok: ok.select(*AUDIT_COLUMNS)),
-        "datanode_flush": (check_jmx(records(spark, base_dir, JMX)),
-                           lambda ok: ok.where(F.col("is_datanode")).select(*FLUSH_COLUMNS)),
+    tables = {
+        "service_logs": (SERVICE, check_running, lambda ok: ok.select(*SERVICE_COLUMNS)),
+        "audit_events": (AUDIT, check_audit, lambda ok: ok.select(*AUDIT_COLUMNS)),
+        "datanode_flush": (JMX, check_jmx, lambda ok: ok.where(F.col("is_datanode")).select(*FLUSH_COLUMNS)),
     }
-    for name, (checked, shape) in outputs.items():
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            shape(checked.where(F.col("error").isNull())).write.mode("overwrite").parquet(f"{root}/{name}")
-            (_lineage(checked).where(F.col("error").isNotNull())
-             .select("topic", "partition", "offset", "value", "error")
-             .write.mode("append").parquet(f"{root}/rejects"))
-        finally:
-            checked.unpersist()
+    for name, (table, check, shape) in tables.items():
+        def write(batch: DataFrame, batch_id: int, name=name, check=check, shape=shape) -> None:
+            checked = check(batch).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                accepted = shape(checked.where(F.col("error").isNull()))
+                accepted.write.mode("overwrite").parquet(W.batch_folder(f"{root}/{name}", batch_id))
+                rejects = _lineage(checked).where(F.col("error").isNotNull()).select(
+                    "topic", "partition", "offset", "value", "error")
+                rejects.write.mode("overwrite").parquet(W.batch_folder(f"{root}/rejects/source={name}", batch_id))
+            finally:
+                checked.unpersist()
+
+        source = read_records_stream(spark, table_path(base_dir, table), maxBytesPerTrigger=batch_bytes)
+        (source.writeStream.option("checkpointLocation", f"{root}/checkpoints/{name}")
+         .foreachBatch(write).trigger(availableNow=True).start().awaitTermination())
     counts = [spark.read.parquet(f"{root}/{name}").select(F.lit(name).alias("dataset"))
-              for name in ("service_logs", "audit_events", "datanode_flush", "rejects")]
+              for name in (*tables, "rejects")]
     union = counts[0]
     for c in counts[1:]:
         union = union.unionByName(c)

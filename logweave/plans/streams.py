@@ -18,7 +18,7 @@ from logweave.plans.delivery import DERBY_DRIVER, derby_url, read_jdbc, read_top
 from logweave.plans.tables import AUDIT, JMX, SERVICE, routes
 from logweave.session import scratch_folder
 from logweave.sinks.writers import read_search_files
-from logweave.sources.records import read_records_stream, table_path
+from logweave.sources.records import BATCH_BYTES, read_records_stream, table_path
 from logweave.streaming import aggregates as G
 from logweave.streaming import flows as FL
 
@@ -30,10 +30,10 @@ def family_topics(spark: SparkSession, base_dir: str, family: str) -> list[str]:
     return sorted({t for t, f in route_pairs(routes(spark, base_dir)) if f == family})
 
 
-def family_stream(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
-    """The records of a family's topics, read as a stream from the start."""
+def family_stream(spark: SparkSession, base_dir: str, family: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The records of a family's topics, read as a stream from the start, about ``batch_bytes`` at a time."""
     return read_records_stream(spark, table_path(base_dir, FAMILY_TABLES[family]),
-                          family_topics(spark, base_dir, family))
+                               family_topics(spark, base_dir, family), maxBytesPerTrigger=batch_bytes)
 
 
 def metric_flush_flow(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def command_counts_stream_append(spark: SparkSession, base_dir: str) -> DataFram
 def latest_flush_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the flush samples into a table that keeps the latest one per data node; return the table."""
     root = scratch_folder(spark, "latest-flush")
-    samples = read_records_stream(spark, table_path(base_dir, JMX))
+    samples = read_records_stream(spark, table_path(base_dir, JMX), maxBytesPerTrigger=BATCH_BYTES)
     flush = datanode_flush(metric_records(only_metric_files(decode_envelopes(samples))))
     G.latest_flush_stream(flush, f"{root}/updates", f"{root}/checkpoint").awaitTermination()
     return G.current_rows(spark.read.parquet(f"{root}/updates"))
@@ -150,8 +150,8 @@ def stream_dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of the three tables as one stream without repeated copies."""
     root = scratch_folder(spark, "dedup")
     for name in (SERVICE, AUDIT, JMX):
-        q = G.dedup_stream(read_records_stream(spark, table_path(base_dir, name)), f"{root}/out/{name}",
-                           f"{root}/checkpoint/{name}", "10 minutes")
+        source = read_records_stream(spark, table_path(base_dir, name), maxBytesPerTrigger=BATCH_BYTES)
+        q = G.dedup_stream(source, f"{root}/out/{name}", f"{root}/checkpoint/{name}", "10 minutes")
         q.awaitTermination()
     return spark.read.parquet(*[f"{root}/out/{name}" for name in (SERVICE, AUDIT, JMX)]).select(
         "topic", "partition", "offset", "timestamp", "key", "value")

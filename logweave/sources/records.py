@@ -44,6 +44,9 @@ ROUTE_SCHEMA = StructType([
 RECORD_TABLES = ("service_log_records", "audit_log_records", "jmx_records")
 ROUTES_TABLE = "topic_routes"
 
+# How much of an archive a stream takes at a time, so that a micro-batch fits on the executors.
+BATCH_BYTES = 100 << 30
+
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 

@@ -95,6 +95,27 @@ def test_backfill_folders_hold_the_typed_tables(spark, data_dir):
     }
 
 
+def test_backfill_in_small_batches_gives_the_same_tables(spark, data_dir, tmp_path):
+    from logweave.plans import delivery
+    from logweave.sources.records import RECORD_TABLES
+    base = f"{data_dir}/sf0.001"
+    for table in RECORD_TABLES:
+        spark.read.parquet(f"{base}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    counts = delivery.archive_backfill(spark, str(tmp_path), batch_bytes=1)
+    assert len({f.split("batch_id=")[1].split("/")[0] for f in counts.inputFiles()}) == 3
+    assert sorted(counts.collect()) == sorted(delivery.archive_backfill(spark, base).collect())
+
+
+def test_indexing_again_leaves_the_same_documents(spark, data_dir, tmp_path):
+    from logweave.plans import service
+    from logweave.sinks import writers
+    docs = service.search_documents(spark, f"{data_dir}/sf0.001")
+    writers.write_search_files(docs, str(tmp_path / "index"))
+    once = sorted(map(repr, writers.read_search_files(spark, str(tmp_path / "index")).collect()))
+    writers.write_search_files(docs, str(tmp_path / "index"))
+    assert once and sorted(map(repr, writers.read_search_files(spark, str(tmp_path / "index")).collect())) == once
+
+
 THREAD = st.text(st.characters(blacklist_characters="\r\n\u0085  ", blacklist_categories=("Cs",)),
                  min_size=1, max_size=20).filter(lambda t: "@" not in t and not t.endswith(" "))
 CLASS = st.text(st.sampled_from("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789.$_"),
