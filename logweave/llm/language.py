@@ -11,7 +11,6 @@ A text that is null or has no letter has no language: ``und``, similarity 0.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ from logweave.llm.ngrams import ngrams
 from logweave.llm.texts import score_texts, summarise_texts
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 SIZE, BUCKETS = 3, 4096
 # ASCII characters that are no letters part words.
 LETTERS_ONLY = bytes(b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
@@ -107,7 +105,7 @@ def nearest_labels(docs: DataFrame, model: tuple[np.ndarray, list[str], np.ndarr
     weights, labels, centroids = model
 
     def rate(content: str | None) -> tuple:
-        if not labels or content is None or not LETTER.search(content):
+        if not labels or not any(map(str.isalpha, content or "")):
             return UNKNOWN, 0.0
         similar = centroids @ unit_vector(content, weights)
         best = int(np.argmax(similar))

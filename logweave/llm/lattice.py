@@ -4,7 +4,10 @@ An existing subword vocabulary spans a lattice over each text: every way to cut
 it into pieces is a path.  A path's probability is the product of its pieces'
 probabilities, and the score is the log10 of the sum over all paths, by forward
 recursion in log space.  Piece probabilities are the pieces' shares in the
-training texts.
+distinct training words.  A word that occurs in the training texts is one more
+piece, by its own share there, so the model grows with the corpus; the subword
+paths get the weight of a new word (distinct words over all words and distinct
+words), and every text keeps a proper probability.
 
 Pieces do not cross white space, so a text's score is the sum of its words'
 scores and of one end mark, and every distinct word is scored once.  The most
@@ -57,6 +60,12 @@ def count_words(docs: DataFrame, text: str, trained: str) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
 
 
+def log_sum(paths: list[float]) -> float:
+    """log10 of the sum of probabilities given as log10."""
+    best = max(paths)
+    return best if len(paths) == 1 else best + math.log10(sum(10 ** (p - best) for p in paths))
+
+
 class Lattice:
     """Marginal log10 probability of a word over all its segmentations."""
 
@@ -74,32 +83,30 @@ class Lattice:
             if text[end - 1] not in self.pieces:
                 spelled = text[end - 1].encode("utf-8", "replace")
                 paths.append(forward[end - 1] + sum(self.single_bytes[b] for b in spelled))
-            best = max(paths)
-            forward.append(best if len(paths) == 1 else best + math.log10(sum(10 ** (p - best) for p in paths)))
+            forward.append(log_sum(paths))
         return forward[-1]
 
 
-def learn_lattice(words: DataFrame, texts: int, vocabulary: bytes) -> tuple[Lattice, float]:
-    """The lattice with each piece's share in the training words, and the end mark's log10 share."""
+def learn_lattice(words: DataFrame, vocabulary: bytes) -> tuple[Lattice, float]:
+    """The lattice with each piece's share in the distinct training words, and the end mark's log10 share."""
 
     def count(rows: Iterator[tuple]):
         cut = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
         total: Counter = Counter()
-        for word, times in rows:
-            for piece in cut.encode(word.decode("utf-8", "replace")):
-                total[piece] += times
+        for (word,) in rows:
+            total.update(cut.encode(word.decode("utf-8", "replace")))
         yield from total.items()
 
-    pieces = summarise(words.where("c > 0").select("word", "c"), count, {"piece": "int", "n": "long"})
+    pieces = summarise(words.where("c > 0").select("word"), count, {"piece": "int", "n": "long"})
     counts = dict(pieces.groupBy("piece").agg(F.sum("n")).collect())
     model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
     usable = [i for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    total = math.log10(sum(counts.get(i, 0) + 0.5 for i in usable) + texts + 0.5)
+    total = math.log10(sum(counts.get(i, 0) + 0.5 for i in usable) + 1.5)
     share = {i: math.log10(counts.get(i, 0) + 0.5) - total for i in usable}
     named = {model.id_to_piece(i): share[i] for i in usable if not model.is_byte(i)}
     single = [share.get(model.piece_to_id(f"<0x{b:02X}>"), math.log10(0.5) - total) for b in range(256)]
-    return Lattice(named, single), math.log10(texts + 0.5) - total
+    return Lattice(named, single), math.log10(1.5) - total
 
 
 def score_documents(docs: DataFrame, trained: str, vocabulary_path: str, carry=None, text: str = "text",
@@ -117,12 +124,19 @@ def score_documents(docs: DataFrame, trained: str, vocabulary_path: str, carry=N
     words = keep(count_words(docs, text, trained), "word-counts")
     size, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     size, kinds = size + texts, kinds + (texts > 0)
-    lattice, end_score = learn_lattice(words, texts, vocabulary)
+    lattice, end_score = learn_lattice(words, vocabulary)
     rare = math.log10(size + 0.5 * (kinds + 1))
+    new = max(kinds, 1)
+
+    def with_whole(c: int, subwords: float) -> float:
+        """Add the path that takes a token seen ``c`` times as one piece."""
+        paths = [subwords + math.log10(new / (size + new))]
+        return log_sum(paths + [math.log10(c / (size + new))] if c else paths)
 
     def rate(rows: Iterator[tuple]):
         for word, n, c in rows:
-            yield word, n, int(c > 0), math.log10(c + 0.5) - rare, lattice.score(word.decode("utf-8", "replace"))
+            paths = lattice.score(word.decode("utf-8", "replace"))
+            yield word, n, int(c > 0), math.log10(c + 0.5) - rare, with_whole(c, paths)
 
     scored = keep(summarise(words.select("word", "n", "c"), rate,
                             {"word": "binary", "n": "long", "known": "int", "base": "double", "lattice": "double"}),
@@ -153,4 +167,4 @@ def score_documents(docs: DataFrame, trained: str, vocabulary_path: str, carry=N
     return first.drop("others").join(others, "at", "left").select(
         "row", (F.col("n_words") + 1).alias("n_tokens"), total("known", end_known).alias("n_known"),
         F.lit(size).cast("long").alias("train_tokens"), total("base", end_base).alias("base_score"),
-        total("lattice", end_score).alias("score"))
+        total("lattice", with_whole(texts, end_score)).alias("score"))

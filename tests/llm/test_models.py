@@ -28,6 +28,8 @@ def test_languages(spark):
     assert all(found[i].nearest == found[i].row.lang for i in range(100, 160))
     assert {found[i].nearest for i in (1, 2, 3, 4)} == {"und"}
     assert all(0 <= r.similarity <= 1 for r in found.values())
+    signs = documents(spark, [(1, "½ ² Ⅷ 42 _", "en", "a"), (2, "… 7 ß", "de", "a")])
+    assert [r.nearest == "und" for r in language.nearest_labels(signs, model).orderBy("row.doc_id").collect()] == [True, False]
     left = language.keep_known_languages(docs)
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} >= {7, 8, *range(100, 160)}
@@ -145,5 +147,8 @@ def test_document_likelihood(spark):
         assert r.n_known == sum(counts[w] > 0 for w in own)
         assert r.base_score == pytest.approx(
             sum(math.log10((counts[w] + 0.5) / (len(tokens) + 0.5 * (kinds + 1))) for w in own))
+        if r.n_known == r.n_tokens:  # subword paths add to the share of a known word
+            whole = sum(math.log10(counts[w] / (len(tokens) + kinds)) for w in own)
+            assert whole < r.score < 0
     empty = lattice.score_documents(docs.limit(0), "learn", path, ["doc_id"])
     assert empty.count() == 0
