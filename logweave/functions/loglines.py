@@ -116,6 +116,10 @@ def parse_header(df, message_col: str, tz: str):
     return parts.select("*", header_wall(F.col("__parts"), tz).alias("__wall"))
 
 
+# What ``header_columns`` reads besides the message.
+HEADER_STAGE = ("__header", "__parts", "__wall")
+
+
 def header_columns(message_col: str) -> dict[str, Column]:
     """``header_parts`` over the columns made by ``parse_header``."""
     return header_parts(F.col("__header"), F.col("__parts"), F.col("__wall"), F.col(message_col))
@@ -151,24 +155,27 @@ def audit_body_joined(information: Column) -> Column:
     return F.regexp_replace(information, _AUDIT_WHOLE, _AUDIT_REBUILD)
 
 
-def audit_body_fields(information: Column, joined: Column) -> dict[str, Column]:
-    """The audit fields found in the first line after the header.
+def audit_body_values(information: Column, joined: Column) -> Column:
+    """The eight audit values of the first line after the header, as an array; all '' when absent.
 
     ``joined`` is the projected ``audit_body_joined`` of ``information``.
     Values are read from it in one pass; a line whose values themselves
-    contain NUL falls back to one extraction per field.  ``allowed`` is a
-    boolean from ``true``/``false`` in any case; ``error`` is
+    contain NUL falls back to one extraction per field.
+    """
+    fields = range(1, len(AUDIT_FIELDS) + 1)
+    return (F.when(joined == information, F.array(*[F.lit("") for _ in fields]))
+            .when(F.size(F.split(joined, _NUL)) == F.lit(len(AUDIT_FIELDS)), F.split(joined, _NUL))
+            .otherwise(F.array(*[F.regexp_extract(information, AUDIT_BODY_PATTERN, i) for i in fields])))
+
+
+def audit_body_fields(values: Column) -> dict[str, Column]:
+    """The audit fields from projected ``audit_body_values``.
+
+    ``allowed`` is a boolean from ``true``/``false`` in any case; ``error`` is
     ``bad_audit_body`` when the fields are absent or ``allowed`` is another
     word.  ``ip`` loses its required leading slash; the text ``null`` stays.
     """
-    parts = F.split(joined, _NUL)
-    found = joined != information
-    single_pass = F.size(parts) == F.lit(len(AUDIT_FIELDS))
-    out = {}
-    for i, name in enumerate(AUDIT_FIELDS):
-        out[name] = (F.when(~found, F.lit(""))
-                     .when(single_pass, F.get(parts, i))
-                     .otherwise(F.regexp_extract(information, AUDIT_BODY_PATTERN, i + 1)))
+    out = {name: F.get(values, F.lit(i)) for i, name in enumerate(AUDIT_FIELDS)}
     allowed_text = F.lower(out["allowed"])
     out["allowed"] = (F.when(allowed_text == F.lit("true"), F.lit(True))
                       .when(allowed_text == F.lit("false"), F.lit(False)))

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from logweave.functions.loglines import (
     AUDIT_FIELDS,
+    HEADER_STAGE,
     audit_body_fields,
     audit_body_joined,
+    audit_body_values,
     header_columns,
     parse_header,
     split_first_line,
@@ -38,32 +40,29 @@ def check_audit_lines(envelopes: DataFrame, tz: str = "UTC",
     Input rows keep the columns named in ``carry`` (default: all).  An
     ``error`` already present (from envelope decoding) wins over the errors
     found here.  Adds ``time``, ``event_time``, the eight body fields and
-    ``src``.  The result sits behind a barrier, so filtering on ``error``
-    does not repeat the parse.
+    ``src``.  The parse sits behind a barrier, so filtering on ``error``
+    does not repeat it; fields that nothing reads are not made.
     """
     has_error = "error" in envelopes.columns
     base = envelopes.withColumnRenamed("error", "__prior") if has_error else envelopes
     staged = parse_header(base, "message", tz)
     head = header_columns("message")
     lines = split_first_line(head["body"])
-    staged = staged.select(
-        "*",
-        head["event_time"].alias("event_time"),
-        head["error"].alias("__head_error"),
-        lines["information"].alias("__info"),
-    )
+    staged = staged.select("*", lines["information"].alias("__info"))
     staged = staged.select("*", audit_body_joined(F.col("__info")).alias("__joined"))
-    body = audit_body_fields(F.col("__info"), F.col("__joined"))
+    staged = staged.select("*", audit_body_values(F.col("__info"), F.col("__joined")).alias("__values"))
+    body = audit_body_fields(F.col("__values"))
     prior = F.col("__prior") if has_error else F.lit(None).cast("string")
-    error = F.coalesce(prior, F.col("__head_error"), body["error"])
+    error = F.coalesce(prior, head["error"], body["error"])
+    parsed = materialize(staged.select("*", error.alias("error")), [*HEADER_STAGE, "__values", "error"])
     cols = [c for c in (envelopes.columns if carry is None else carry) if c != "error"]
-    return materialize(staged.select(
-        *carried(cols, error),
-        F.unix_millis(F.col("event_time")).alias("time"),
-        "event_time",
+    return parsed.select(
+        *carried(cols, F.col("error")),
+        F.unix_millis(head["event_time"]).alias("time"),
+        head["event_time"].alias("event_time"),
         *[body[name].alias(name) for name in AUDIT_FIELDS],
-        error.alias("error"),
-    ))
+        "error",
+    )
 
 
 def audit_events(envelopes: DataFrame, tz: str = "UTC", audit_file: str | None = "hdfs-audit.log",

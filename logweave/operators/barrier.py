@@ -6,17 +6,24 @@ that means the parse runs again inside the filter.  Passing the rows through
 a generator (``inline`` of a one-element array) stops that: a predicate on
 generated columns cannot move below the generator, and the parse stays a
 single projection.
+
+Only what the filters and later columns share goes through the generator: a
+generator makes all its columns, so whatever is derived above it can still be
+left out when nothing reads it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` unchanged, behind a generator that filters cannot cross."""
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+def materialize(df: DataFrame, parsed: Iterable[str]) -> DataFrame:
+    """``df`` with its columns ``parsed`` behind a generator that filters cannot cross."""
+    parsed = list(parsed)
+    return df.select(*[c for c in df.columns if c not in parsed], F.inline(F.array(F.struct(*parsed))))
 
 
 def carried(columns, error):

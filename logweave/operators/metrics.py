@@ -67,14 +67,11 @@ def check_metric_lines(envelopes: DataFrame, carry: Iterable[str] | None = None,
     prior = F.col("__prior") if has_error else F.lit(None).cast("string")
     error = F.coalesce(prior, head["error"])
     cols = [c for c in (envelopes.columns if carry is None else carry) if c != "error"]
-    kept = carried(cols, error) if last_check else [F.col(c) for c in cols]
-    return materialize(base.select(
-        *kept,
-        head["timestamp"].alias("timestamp"),
-        head["record_name"].alias("record_name"),
-        head["data"].alias("data"),
-        error.alias("error"),
-    ))
+    kept = carried(cols, F.col("error")) if last_check else [F.col(c) for c in cols]
+    parsed = materialize(base.select(
+        *dict.fromkeys([*cols, "message"]), head["timestamp"].alias("timestamp"), head["record_name"].alias("record_name"),
+        error.alias("error")), ["timestamp", "record_name", "error"])
+    return parsed.select(*kept, "timestamp", "record_name", head["data"].alias("data"), "error")
 
 
 def metric_records(envelopes: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -164,7 +161,9 @@ def typed_metrics(metrics: DataFrame, fields: Sequence[tuple], carry: Iterable[s
     if "error" in carry:
         error = F.coalesce(F.col("error"), error)
     kept = [c for c in carry if c != "error"]
-    return materialize(staged.select(*carried(kept, error), *out, error.alias("error")))
+    typed = staged.select(*kept, *out, error.alias("error"))
+    return materialize(typed, [c for c in typed.columns if c not in kept]).select(
+        *carried(kept, F.col("error")), *typed.columns[len(kept):])
 
 
 def datanode_flush_checked(metrics: DataFrame, fields: Sequence[tuple] = FLUSH_FIELDS,

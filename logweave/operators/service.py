@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.loglines import header_columns, parse_header, split_first_line
+from logweave.functions.loglines import HEADER_STAGE, header_columns, parse_header, split_first_line
 from logweave.operators.barrier import carried, materialize
 from logweave.operators.envelopes import check_envelopes
 
@@ -31,26 +31,27 @@ def check_service_lines(envelopes: DataFrame, tz: str = "+08:00",
 
     Keeps the columns in ``carry`` (default: all) and adds the fields of
     ``service_logs``.  An ``error`` already present wins; otherwise
-    ``bad_header`` or ``bad_timestamp``.  The result sits behind a barrier.
+    ``bad_header`` or ``bad_timestamp``.  The parse sits behind a barrier;
+    fields that nothing reads are not made.
     """
     has_error = "error" in envelopes.columns
     base = envelopes.withColumnRenamed("error", "__prior") if has_error else envelopes
     staged = parse_header(base, "message", tz)
     head = header_columns("message")
-    lines = split_first_line(F.col("__body"))
-    staged = staged.select("*", head["body"].alias("__body"))
     prior = F.col("__prior") if has_error else F.lit(None).cast("string")
     error = F.coalesce(prior, head["error"])
     cols = [c for c in (envelopes.columns if carry is None else carry) if c != "error"]
-    return materialize(staged.select(
-        *carried(cols, error),
+    parsed = materialize(staged.select("*", error.alias("error")), [*HEADER_STAGE, "error"])
+    lines = split_first_line(F.col("__body"))
+    return parsed.select("*", head["body"].alias("__body")).select(
+        *carried(cols, F.col("error")),
         *[head[name].alias(name) for name in ("date", "start_time", "level", "thread_name",
                                               "class_name", "line_number")],
         lines["information"].alias("information"),
         lines["extra_information"].alias("extra_information"),
         head["event_time"].alias("event_time"),
-        error.alias("error"),
-    ))
+        "error",
+    )
 
 
 def service_logs(envelopes: DataFrame, tz: str = "+08:00", marker: str | None = "_log",

@@ -41,14 +41,14 @@ def yarn_audit_events(envelopes: DataFrame, tz: str = "UTC", name: str = "rm-aud
               for i, name in enumerate(("user", "ip", "operation", "target", "result"))}
     fields["ip"] = F.nullif(fields["ip"], F.lit(""))  # left out when no remote call is involved
     app = F.regexp_extract(F.col("__info"), APP_ID_PATTERN, 1)
-    typed = materialize(staged.select(
+    typed = staged.select(
         "topic", "partition", "offset",
         F.unix_millis("event_time").alias("time"), "event_time",
         *[col.alias(name) for name, col in fields.items()],
         F.when(F.col("__info").rlike(APP_ID_PATTERN), app).alias("app_id"),
         (F.col("__head_error").isNull() & (fields["result"] != F.lit(""))).alias("__ok"),
-    ))
-    return typed.where(F.col("__ok")).select(*YARN_AUDIT_COLUMNS)
+    )
+    return materialize(typed, typed.columns[3:]).where(F.col("__ok")).select(*YARN_AUDIT_COLUMNS)
 
 
 def yarn_audit_events_from_records(records: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -14,7 +14,7 @@ def query_function(name):
     for module in PLAN_MODULES:
         mod = importlib.import_module(f"logweave.plans.{module}")
         fn = getattr(mod, name, None)
-        if callable(fn):
+        if callable(fn) and fn.__module__ == mod.__name__:  # operators of the same name may be imported there
             return fn
     raise LookupError(name)
 

@@ -14,6 +14,7 @@ from logweave.operators.envelopes import check_envelopes, audit_file_test
 from logweave.plans import audit as audit_q
 from logweave.plans import metrics as metric_q
 from logweave.plans import records as record_q
+from logweave.plans import service as service_q
 from logweave.plans.tables import audit_events_of, flush_rows_of, records
 
 
@@ -95,6 +96,18 @@ def test_plans_stay_in_the_jvm_and_parse_once(spark, base, query):
     assert plan.count("regexp_extract(message") <= tables
 
 
+def test_fields_that_nothing_reads_are_not_made(spark, base):
+    # Aliases of derived fields in the plan.
+    assert " AS src#" in _plan(audit_q.audit_events(spark, base))
+    counted = _plan(audit_q.action_count(spark, base))
+    assert not any(f" AS {name}#" in counted for name in ("src", "ugi", "event_time"))
+    assert " AS extra_information#" in _plan(service_q.service_logs(spark, base))
+    levels = _plan(service_q.service_log_level_counts(spark, base))
+    assert not any(f" AS {name}#" in levels for name in ("extra_information", "information", "class_name"))
+    for plan in (counted, levels):
+        assert plan.count("parseJson") == 1 and plan.count("regexp_extract(message") == 1
+
+
 def test_record_level_jobs_shuffle_only_for_grouping(spark, base):
     plan = _plan(record_q.only_audit_file(spark, base))
     assert "Exchange" not in plan
