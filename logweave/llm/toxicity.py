@@ -158,14 +158,26 @@ def fit_linear(texts: list[np.ndarray], target: np.ndarray, size: int, rounds: i
     return weights
 
 
+def some_texts(docs: DataFrame, text: str, sample: int) -> DataFrame:
+    """About ``sample`` different texts (column ``text``), chosen by a hash of the text.
+
+    Null texts are left out and copies count once, so neither takes the place of other texts.
+    """
+    texts = (docs.select(F.col(text).cast("string").alias("text")).where(F.col("text").isNotNull())
+             .withColumn("order", F.xxhash64("text")))
+    distinct = texts.agg(F.approx_count_distinct("order")).first()[0]
+    part = F.pmod("order", F.lit(1 << 30)) / (1 << 30)
+    return texts.where(part < sample / max(distinct, 1)).dropDuplicates(["order"]).select("text")
+
+
 def rate_toxicity(docs: DataFrame, learn: DataFrame, labels: DataFrame, carry=None, label: str = "toxic",
                   doc_id: str = "doc_id", text: str = "text", sample: int = 10_000,
                   labelled: int = 100_000) -> DataFrame:
     """``row`` (the columns ``carry``) and its ``score``: how likely the text is toxic.
 
     Voters and label model learn from all of ``learn``; ``labels`` (ids and 0 or
-    1), of which at most ``labelled`` count, only extend the word lists.  The linear classifier is fitted on at most
-    ``sample`` texts of ``learn``, chosen by a hash of the text.
+    1), of which at most ``labelled`` count, only extend the word lists.  The linear classifier is fitted on about
+    ``sample`` different texts of ``learn``.
     """
     known = some_labels(labels, label, doc_id, labelled)
     named = learn.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(known, "id")
@@ -178,16 +190,14 @@ def rate_toxicity(docs: DataFrame, learn: DataFrame, labels: DataFrame, carry=No
     voted = score_texts(learn, lambda: vote, {"votes": "int"}, [], text)
     patterns = dict(voted.groupBy("votes").count().collect())  # at most two to the number of voters
     model = LabelModel(patterns, voters.count)
-    total = max(sum(patterns.values()), 1)
 
     def describe(content: str | None) -> tuple:
         words = words_of(content)
         votes = voters.vote(words, set(words))
         return votes, features(set(words), votes, voters.count)
 
-    place = F.pmod(F.xxhash64(text), F.lit(1_000_000))
-    chosen = learn.where(place < int(1_000_000 * min(1, 0.9 * sample / total))).limit(sample)
-    rows = score_texts(chosen, lambda: describe, {"votes": "int", "features": "array<int>"}, [], text)
+    rows = score_texts(some_texts(learn, text, sample), lambda: describe,
+                       {"votes": "int", "features": "array<int>"}, [])
     table = rows.select("votes", "features").toArrow()
     votes = np.array([[v >> i & 1 for i in range(voters.count)] for v in table.column("votes").to_pylist()], float)
     target = model.posterior(votes.reshape(-1, voters.count))

@@ -116,6 +116,20 @@ def test_toxicity(spark):
     assert all(0 <= r.score < 0.01 for r in nothing.collect())
 
 
+def test_toxicity_is_learned_despite_null_texts_and_copies(spark):
+    insults = "idiot moron pathetic worthless trash scum clown disgusting".split()
+    rows = [(i, prose(i, 40) + (" " + " ".join(random.Random(i).sample(insults, 3)) if i % 4 == 0 else ""), "en", "a")
+            for i in range(100, 500)]
+    docs = documents(spark, rows)
+    learn = documents(spark, [*rows, *((i, None, "en", "a") for i in range(1000, 5000)),
+                              *((i, "one text, many copies", "en", "a") for i in range(5000, 7000))])
+    chosen = [r.text for r in toxicity.some_texts(learn, "text", 200).collect()]
+    assert None not in chosen and len(set(chosen)) == len(chosen) and 140 < len(chosen) < 260
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100, 200)], "doc_id long, toxic int")
+    found = toxicity.rate_toxicity(docs, learn, labels, ["doc_id"], sample=200).collect()
+    assert all((r.score >= 0.3) == (r.row.doc_id % 4 == 0) for r in found)
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = {"▁": -1.0, "▁a": -1.2, "a": -0.9, "b": -1.1, "ab": -1.5, "ba": -2.0, "▁ab": -2.2}
     model = lattice.Lattice(pieces, [-3.0] * 256)
