@@ -15,6 +15,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,15 @@ from logweave.llm.texts import score_texts
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{24,}")
-# Base64 text, wrapped in lines or not, long enough for the shortest key.
-ENCODED = re.compile(rb"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+(?![^=\r\n]))*={0,2}")
+# A line break, also one escaped as in JSON strings.
+BREAK = rb"(?:[\r\n]|\\+[rn])+"
+BREAKS = re.compile(BREAK)
+LINE = re.compile(rb"[A-Za-z0-9+/]+")
+# Base64 text in whole lines.
+LINES = re.compile(rb"[A-Za-z0-9+/]+(?:" + BREAK + rb"""[A-Za-z0-9+/]+(?![^=\r\n\\"]))*={0,2}""")
+# A DER sequence in base64, long enough for the shortest key, and the mark of an OpenSSH key.
+DER_START = re.compile(rb"M(?=[A-P][A-Za-z0-9+/]{38})")
+SSH_START = re.compile(rb"b3BlbnNzaC1rZXktdjEA")
 HEX_ANY_CASE = re.compile(rb"[0-9A-Fa-f]{80,}")
 SIGNED = re.compile(rb"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
@@ -53,6 +61,17 @@ def der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
     return parts
 
 
+def der_key_size(start: bytes) -> int:
+    """Bytes of the private key that begins with ``start`` (nine bytes do), or 0 if none can.
+
+    A key is a sequence that begins with a version number of one byte.
+    """
+    more = start[1] & 0x7F if start[1] & 0x80 else 0
+    if start[0] != SEQUENCE or more > 4 or start[2 + more:4 + more] != bytes([INTEGER, 1]):
+        return 0
+    return 2 + more + (int.from_bytes(start[2:2 + more], "big") if more else start[1])
+
+
 def is_der_key(data: bytes) -> bool:
     """A private key: one sequence of a small version number and key fields that fill it."""
     outer = der_parts(data) if data[:1] == b"\x30" else None
@@ -76,11 +95,52 @@ def is_ssh_key(data: bytes) -> bool:
 
 def decoded(candidate: bytes) -> bytes:
     """Content of a base64 string with or without line breaks and padding."""
-    packed = re.sub(rb"[\r\n=]", b"", candidate)
+    packed = BREAKS.sub(b"", candidate).rstrip(b"=")
     packed = packed[:len(packed) - (len(packed) % 4 == 1)]
     return base64.b64decode(packed + b"=" * (-len(packed) % 4))
 
 
+def base64_end(data: bytes, at: int, size: int) -> int:
+    """Where the base64 text of ``size`` bytes that starts ``at`` ends, or 0 if it is cut short."""
+    left = (size * 4 + 2) // 3
+    if left > len(data) - at:
+        return 0
+    while line := LINE.match(data, at, at + left):
+        left, at = left - len(line[0]), line.end()
+        if not left:
+            padding = -size % 3
+            return at + padding if data[at:at + padding] == b"=" * padding else at
+        if gap := BREAKS.match(data, at):
+            at = gap.end()
+    return 0
+
+
+def encoded_keys(data: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and kind of every private key in base64 or hex.
+
+    A key may start anywhere in encoded text; a DER key ends where its own length says.
+    """
+    end = 0
+    for m in DER_START.finditer(data):
+        start = m.start()
+        size = der_key_size(base64.b64decode(data[start:start + 12])) if start >= end else 0
+        stop = base64_end(data, start, size) if size else 0
+        if stop and is_der_key(decoded(data[start:stop])):
+            end = stop
+            yield start, end, "der_key"
+    for m in SSH_START.finditer(data):
+        lines = LINES.match(data, m.start())
+        if is_ssh_key(decoded(lines[0])):
+            yield *lines.span(), "ssh_key"
+    for m in HEX_ANY_CASE.finditer(data):
+        content = bytes.fromhex(m[0][:len(m[0]) // 2 * 2].decode())
+        size = der_key_size(content)
+        if size and is_der_key(content[:size]):
+            yield m.start(), m.start() + 2 * size, "der_key"
+        elif is_ssh_key(content):
+            yield *m.span(), "ssh_key"
+
+
 def is_signed_token(header: bytes) -> bool:
     """Does the header decode to a JSON object that names a signing algorithm?"""
     try:
@@ -108,13 +168,7 @@ def secrets(text: str | None) -> list[tuple[int, int, str]]:
     if b"AKIA" in data:
         found += [(*m.span(), "access") for m in ACCESS.finditer(data) if m.end() - m.start() >= 20]
     found += [(*m.span(), "hex") for m in HEX.finditer(data)]
-    for pattern, read in ((ENCODED, decoded), (HEX_ANY_CASE, lambda x: bytes.fromhex(x[:len(x) // 2 * 2].decode()))):
-        for m in pattern.finditer(data):
-            content = read(m[0])
-            if is_der_key(content):
-                found.append((*m.span(), "der_key"))
-            elif is_ssh_key(content):
-                found.append((*m.span(), "ssh_key"))
+    found += encoded_keys(data)
     if b"eyJ" in data:
         found += [(*m.span(), "signed_token") for m in SIGNED.finditer(data) if is_signed_token(m[1])]
     if found and not data.isascii():
