@@ -25,7 +25,7 @@ from logweave.llm import (
     simhash,
     toxicity,
 )
-from logweave.llm.texts import held_out, some_labels
+from logweave.llm.texts import held_out
 from logweave.sources.records import table_path
 
 
@@ -86,12 +86,11 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Length and repetition figures of every document, and whether it reads like trusted texts.
 
-    The trusted texts are documents labelled as good, at most 100,000.
+    The trusted texts are all documents labelled as good.
     """
     docs = table(spark, base_dir, "documents", "doc_id", "text")
-    labels = table(spark, base_dir, "labels", "doc_id", "quality").where("quality = 1")
-    good = some_labels(labels, "quality", "doc_id", 100_000)
-    rated = importance.rate_documents(docs, docs.join(good, F.col("doc_id") == F.col("id"), "left_semi"), ["doc_id"])
+    good = table(spark, base_dir, "labels", "doc_id", "quality").where("quality = 1")
+    rated = importance.rate_documents(docs, docs.join(good, "doc_id", "left_semi"), ["doc_id"])
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rated.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & F.col("alike")).alias("kept"), "likeness")

@@ -10,7 +10,7 @@ import pytest
 from corpus import ODD, documents, prose
 from pyspark.sql import functions as F
 
-from logweave.llm import importance, language, lattice, quality, toxicity
+from logweave.llm import importance, language, lattice, quality, queries, toxicity
 
 ENGLISH = "the and of with there house morning walking something through water"
 GERMAN = "der und die nicht werden Straße Wasser morgen gehen über schön"
@@ -98,6 +98,21 @@ def test_likeness_to_trusted_texts(spark):
     assert importance.rate_documents(docs.limit(0), docs, ["doc_id"]).count() == 0
 
 
+def test_every_good_document_is_trusted(spark, tmp_path, monkeypatch):
+    ids = spark.range(100_300).withColumnRenamed("id", "doc_id")
+    ids.withColumn("text", F.lit("a text")).write.parquet(f"{tmp_path}/documents.parquet")
+    ids.withColumn("quality", (F.col("doc_id") >= 100).cast("int")).write.parquet(f"{tmp_path}/labels.parquet")
+    trusted, rate = [], importance.rate_documents
+
+    def watched(docs, good, carry):
+        trusted.append(good.count())
+        return rate(docs, good, carry)
+
+    monkeypatch.setattr(importance, "rate_documents", watched)
+    queries.quality_rules(spark, str(tmp_path))
+    assert trusted == [100_200]
+
+
 def test_toxicity(spark):
     pick = random.Random(5)
     insults = "idiot moron pathetic worthless trash scum clown disgusting".split()
