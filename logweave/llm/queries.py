@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from logweave.llm import (
     decontaminate,
+    filter_audit,
     importance,
     language,
     lattice,
     mixing,
+    neighbours,
     quality,
     secret_scan,
     simhash,
@@ -119,3 +121,15 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = simhash.simhash_groups(table(spark, base_dir, "documents", "doc_id", "text"), carry=["doc_id"])
     return groups.select("row.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per language, and each filter's Shapley value."""
+    failed = filter_audit.failed_filters(table(spark, base_dir, "documents", "doc_id", "text", "lang"))
+    return filter_audit.audit_filters(failed, table(spark, base_dir, "labels", "doc_id", "quality", "toxic"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all embeddings."""
+    return neighbours.nearest_neighbours(table(spark, base_dir, "embeddings", "vec_id", "embedding"),
+                                         F.col("vec_id") % 100 == 0)
