@@ -27,7 +27,7 @@ from logweave.llm import (
     simhash,
     toxicity,
 )
-from logweave.llm.texts import held_out
+from logweave.llm.texts import held_out, only_ids
 from logweave.sources.records import table_path
 
 
@@ -92,7 +92,7 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     docs = table(spark, base_dir, "documents", "doc_id", "text")
     good = table(spark, base_dir, "labels", "doc_id", "quality").where("quality = 1")
-    rated = importance.rate_documents(docs, docs.join(good, "doc_id", "left_semi"), ["doc_id"])
+    rated = importance.rate_documents(docs, only_ids(docs, good, "doc_id"), ["doc_id"])
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rated.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & F.col("alike")).alias("kept"), "likeness")

@@ -128,3 +128,21 @@ def some_labels(labels: DataFrame, label: str, doc_id: str, most: int) -> DataFr
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     return F.broadcast(known.orderBy(F.xxhash64("id"), "id", "label").limit(most))
+
+
+def only_ids(docs: DataFrame, ids: DataFrame, doc_id: str, bits: int = 1 << 26) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, which may be large.
+
+    Both sides are shuffled by id at every size, but few texts in vain: a table
+    of ``bits`` bits (8 MB), marked by hashes of the ids, goes to all executors
+    first and holds back most texts that match no id.
+    """
+    slot = F.pmod(F.xxhash64(doc_id), F.lit(bits))
+    marks = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = docs.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("bucket")).where(
+        F.getbit(byte, (place % 8).cast("int")) == 1)
+    # An inner join, as a semi-join would be moved before the check of the bits.
+    return likely.join(ids.select(doc_id).distinct().hint("merge"), doc_id).select(docs.columns)
