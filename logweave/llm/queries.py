@@ -9,9 +9,10 @@ training are marked, so its quality can be measured on them.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm import (
@@ -27,6 +28,7 @@ from logweave.llm import (
     simhash,
     toxicity,
 )
+from logweave.llm.chat import format_branches, read_back
 from logweave.llm.texts import held_out, only_ids
 from logweave.sources.records import table_path
 
@@ -133,3 +135,28 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all embeddings."""
     return neighbours.nearest_neighbours(table(spark, base_dir, "embeddings", "vec_id", "embedding"),
                                          F.col("vec_id") % 100 == 0)
+
+
+def replies(conversations: DataFrame) -> DataFrame:
+    """Messages of a reply tree from rows ``conv_id, turn, role, text``: each answers the one before it."""
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    name = F.coalesce(F.col("conv_id").cast("string"), F.lit("none"))
+    return (conversations.select("conv_id", "turn", "role", "text")
+            .withColumn("place", F.row_number().over(order))
+            .select(F.concat_ws(":", name, "place").alias("id"),
+                    F.concat_ws(":", name, F.col("place") - 1).alias("parent"),
+                    "role", "text", F.lit(1.0).alias("score")))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, as digests of what can be read back from the output."""
+
+    def digest(turns: list, learned: str, formatted: str) -> tuple:
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        return (len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned),
+                hashlib.sha256(learned.encode()).hexdigest(), len(formatted))
+
+    fields = {"n_turns": "long", "turns_sha256": "string", "loss_chars": "long", "loss_sha256": "string",
+              "formatted_chars": "long"}
+    return read_back(format_branches(replies(conversations)), digest, fields, ["root"]).select(
+        F.split_part("row.root", F.lit(":"), F.lit(1)).try_cast("long").alias("conv_id"), *fields)

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from logweave.llm.texts import keep, summarise, summarise_texts
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-TO_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 END = "\0"
 
 # What a rotation stands for: the whole word, or the word without one character.  Of a run of equal
@@ -37,20 +36,24 @@ WHOLE, OPEN, FIRST_OPEN = 0, 1, 2
 COUNTED_AT_ONCE = 200_000
 
 
+def letter_runs(text: str | None) -> list[str]:
+    """The runs of letters in a text; only A to Z lose their case."""
+    return LETTERS.findall((text or "").encode().lower().decode())
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``word, n``: how often every run of letters occurs in all texts; only A to Z lose their case."""
+    """``word, n``: how often every run of letters occurs in all texts."""
 
     def count(texts: Iterator[str | None]) -> Iterator[tuple[str, int]]:
         counts: Counter = Counter()
         for content in texts:
-            counts.update(LETTERS.findall(content or ""))
+            counts.update(letter_runs(content))
             if len(counts) > COUNTED_AT_ONCE:
                 yield from counts.items()
                 counts.clear()
         yield from counts.items()
 
-    parts = summarise_texts(docs, lambda texts: ((w.translate(TO_LOWER), n) for w, n in count(texts)),
-                            {"word": "string", "n": "long"}, text)
+    parts = summarise_texts(docs, count, {"word": "string", "n": "long"}, text)
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
