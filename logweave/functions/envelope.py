@@ -21,13 +21,14 @@ def parse_document(value: Column) -> Column:
     """The value parsed as JSON into a VARIANT; NULL when NULL, empty or not JSON.
 
     The parser stops after the first JSON value, so the text is wrapped in an
-    array with an end mark: ``envelope_fields`` refuses whatever follows.
+    array with an end mark: ``envelope_fields`` refuses whatever follows.  The
+    mark is a hash of the text, which no text can hold.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
 
 
-def envelope_fields(doc: Column) -> dict[str, Column]:
-    """Envelope columns computed from a parsed document column.
+def envelope_fields(doc: Column, value: Column) -> dict[str, Column]:
+    """Envelope columns computed from the parsed document of ``value``.
 
     Returns ``message``, ``host``, ``path`` and ``error``: ``bad_json`` when
     the document is NULL or more text follows it, ``bad_envelope`` when it is JSON but a field is
@@ -41,8 +42,7 @@ def envelope_fields(doc: Column) -> dict[str, Column]:
         field = F.try_variant_get(doc, f"$[0].{name}", "variant")
         checks.append(F.schema_of_variant(field) == F.lit("STRING"))
         out[name] = F.try_variant_get(doc, f"$[0].{name}", "string")
-    alone = ((F.try_variant_get(doc, "$[1]", "string") == F.lit("end"))
-             & F.try_variant_get(doc, "$[2]", "variant").isNull())
+    alone = F.try_variant_get(doc, "$[1]", "bigint") == F.xxhash64(value)
     is_envelope = checks[0] & checks[1] & checks[2]
     out["error"] = (
         F.when(~F.coalesce(alone, F.lit(False)), F.lit(BAD_JSON))

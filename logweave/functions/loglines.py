@@ -56,9 +56,9 @@ def valid_header(first: Column, message: Column) -> Column:
     """The first header with a possible date and time; '' when there is none.
 
     ``first`` is the projected first match; only when its numbers are out of
-    range is the rest of the message searched for another one.
+    range are all others looked at, also those that begin inside it.
     """
-    others = F.filter(F.regexp_extract_all(message, F.lit(HEADER_PATTERN), F.lit(0)), in_range)
+    others = F.filter(F.regexp_extract_all(message, F.lit(f"(?=({HEADER_PATTERN}))"), F.lit(1)), in_range)
     return F.when((first == F.lit("")) | in_range(first), first).otherwise(
         F.coalesce(F.get(others, F.lit(0)), F.lit("")))
 
@@ -136,12 +136,11 @@ def split_first_line(body: Column) -> dict[str, Column]:
 
 # Audit body: the eight fields in order, separated by runs of blanks.  A value
 # runs to the blank run before the next field name, so values keep inner
-# spaces; proto ends at the next blank.  Groups 1..8 in field order.
+# spaces; proto ends at the next blank.  Groups 1..8 in field order.  A blank run
+# is tried once, from its start, so that long ones take no more than their length.
 AUDIT_FIELDS = ("allowed", "ugi", "ip", "cmd", "src", "dst", "perm", "proto")
-_AUDIT_CORE = (
-    r"allowed=(.*?)[ \t]+ugi=(.*?)[ \t]+ip=/(.*?)[ \t]+cmd=(.*?)[ \t]+src=(.*?)"
-    r"[ \t]+dst=(.*?)[ \t]+perm=(.*?)[ \t]+proto=([^ \t]*)"
-)
+_TO_NEXT = r"(.*?)(?<![ \t])[ \t]++"
+_AUDIT_CORE = "".join(f"{name}={'/' if name == 'ip' else ''}{_TO_NEXT}" for name in AUDIT_FIELDS[:-1]) + r"proto=([^ \t]*)"
 AUDIT_BODY_PATTERN = "(?s)" + _AUDIT_CORE
 # The whole first line rewritten to its eight values joined by NUL, in one pass.
 _AUDIT_WHOLE = "(?s)^.*?" + _AUDIT_CORE + ".*$"

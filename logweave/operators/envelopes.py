@@ -24,7 +24,7 @@ def check_envelopes(records: DataFrame) -> DataFrame:
     parsed = records.select(
         "*", F.inline(F.array(F.struct(parse_document(F.col("value")).alias("__doc"))))
     )
-    fields = envelope_fields(F.col("__doc"))
+    fields = envelope_fields(F.col("__doc"), F.col("value"))
     return parsed.select(
         *[F.col(c) for c in records.columns],
         F.col("timestamp").alias("arrival_time"),

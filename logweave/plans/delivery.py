@@ -20,6 +20,7 @@ from logweave.operators.validation import check_audit, check_jmx, check_running,
 from logweave.plans.tables import AUDIT, JMX, SERVICE, audit_events_of, flush_rows_of, records, service_logs_of
 from logweave.session import scratch_folder
 from logweave.sinks import writers as W
+from logweave.sinks.day_tables import DAY_MS, arrival_days, load_arrival_day
 from logweave.sources.records import BATCH_BYTES, read_records_stream, table_path
 from logweave.operators.metrics import FLUSH_COLUMNS
 from logweave.operators.service import SERVICE_COLUMNS
@@ -116,3 +117,16 @@ def archive_backfill(spark: SparkSession, base_dir: str, batch_bytes: int = BATC
     for c in counts[1:]:
         union = union.unionByName(c)
     return union.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def daily_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the archive into tables kept by event day, one arrival day after another; return their rows per day."""
+    root = scratch_folder(spark, "day-tables")
+    tables = [records(spark, base_dir, name) for name in (SERVICE, AUDIT, JMX)]
+    for day in arrival_days(*tables):
+        load_arrival_day(*tables, root, day)
+    stored = [spark.read.parquet(f"{root}/{name}").select(F.lit(name).alias("dataset"), "event_day")
+              for name in ("service_logs", "audit_events", "datanode_flush")]
+    return (stored[0].union(stored[1]).union(stored[2]).groupBy("dataset", "event_day")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select("dataset", (F.unix_date("event_day").cast("bigint") * DAY_MS).alias("day_start_ms"), "rows"))

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.envelopes import decode_envelopes, only_metric_files, route_pairs
-from logweave.operators.metrics import datanode_flush, metric_records
+from logweave.operators.metrics import datanode_flush, jvm_gc_metrics, metric_records
+from logweave.operators.service import service_logs_from_records
 from logweave.plans.delivery import DERBY_DRIVER, derby_url, read_jdbc, read_topic_folder
 from logweave.plans.tables import AUDIT, JMX, SERVICE, routes
 from logweave.session import scratch_folder
-from logweave.sinks.writers import read_search_files
+from logweave.sinks.writers import publish_stream, read_search_files
 from logweave.sources.records import BATCH_BYTES, read_records_stream, table_path
 from logweave.streaming import aggregates as G
 from logweave.streaming import flows as FL
+from logweave.streaming import incidents as IN
 
 FAMILY_TABLES = {"jmx": JMX, "audit": AUDIT, "running": SERVICE}
 
@@ -155,3 +157,26 @@ def stream_dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:
         q.awaitTermination()
     return spark.read.parquet(*[f"{root}/out/{name}" for name in (SERVICE, AUDIT, JMX)]).select(
         "topic", "partition", "offset", "timestamp", "key", "value")
+
+
+def error_alert_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the service logs into alerts on the topic ``error_alerts``; return the alerts."""
+    root = scratch_folder(spark, "alerts")
+    source = read_records_stream(spark, table_path(base_dir, SERVICE), maxBytesPerTrigger=BATCH_BYTES)
+    alerts = IN.error_alerts(service_logs_from_records(source, keep=["arrival_time"]))
+    with IN.keyed_state(spark):
+        publish_stream(IN.as_messages(alerts), "error_alerts", f"{root}/checkpoint", path=f"{root}/topic",
+                       available_now=True).awaitTermination()
+    return IN.from_messages(read_topic_folder(spark, f"{root}/topic"), IN.ALERT_SCHEMA)
+
+
+def error_context_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream error lines beside their host's JVM samples to the topic ``error_context``; return the pairs."""
+    root = scratch_folder(spark, "error-context")
+    lines, samples = (read_records_stream(spark, table_path(base_dir, name), maxBytesPerTrigger=BATCH_BYTES)
+                      for name in (SERVICE, JMX))
+    pairs = IN.error_context(service_logs_from_records(lines, "UTC"),
+                             jvm_gc_metrics(metric_records(decode_envelopes(samples))))
+    publish_stream(IN.as_messages(pairs), "error_context", f"{root}/checkpoint", path=f"{root}/topic",
+                   available_now=True).awaitTermination()
+    return IN.from_messages(read_topic_folder(spark, f"{root}/topic"), IN.CONTEXT_SCHEMA)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from records import envelope, record_rows, records
 from logweave.functions.metricpairs import double_text, long_text
 from logweave.operators import envelopes as E
+from logweave.operators.audit import audit_events_from_records
 from logweave.operators.service import service_logs_from_records
 from logweave.operators.validation import validate_records
 from logweave.operators.yarn import yarn_audit_events_from_records
@@ -20,7 +21,8 @@ HEADER = "2026-03-02 10:00:00,5 [1] - INFO [main:a.B@7] - "
 def test_nothing_may_follow_the_json_object(spark):
     # Made-up damaged envelopes.
     good = envelope("text")
-    bad = [good + " junk", good + good, good + "}", good + ',"end"', good + ',"end",null', "", "[", good + ","]
+    bad = [good + " junk", good + good, good + "}", good + ',"end"', good + ',"end",null', "", "[", good + ",",
+           good + ',"end"] junk', good + ",1] junk", good + "] junk"]
     checked = E.check_envelopes(records(spark, record_rows([good, *bad])))
     errors = [r.error for r in checked.orderBy("offset").collect()]
     assert errors == [None] + ["bad_json"] * len(bad)
@@ -35,6 +37,25 @@ def test_a_header_with_an_impossible_time_does_not_hide_a_valid_one(spark):
         assert service_logs_from_records(records(spark, record_rows([envelope(alone)], topic="hdfs_log"))).count() == 0
 
 
+def test_a_header_inside_an_impossible_one_is_found(spark):
+    message = "2026-99-02 10:00:00,1 [1] - INFO [main: " + HEADER + "hello"
+    row = service_logs_from_records(records(spark, record_rows([envelope(message)], topic="hdfs_log"))).first()
+    assert row is not None and row.information == "hello" and row.class_name == "a.B"
+
+
+def test_long_runs_of_blanks_are_read_quickly(spark):
+    path = "/var/log/hadoop/hdfs/hdfs-audit.log"
+    fields = "allowed=true ugi=u  v ip=/1 cmd=open src=/a{} dst=null perm=null proto=rpc"
+    lines = [HEADER + fields.format(" " * 100_000), HEADER + fields.format(" " * 100_000 + "b"),
+             HEADER + "allowed=true ugi=u" + " " * 100_000]
+    table = records(spark, record_rows([envelope(m, path=path) for m in lines], topic="hdfs_audit"))
+    audit_events_from_records(table).count()
+    start = time.monotonic()
+    found = audit_events_from_records(table).orderBy("offset").collect()
+    assert time.monotonic() - start < 3
+    assert [(r.ugi, len(r.src)) for r in found] == [("u  v", 2), ("u  v", 100_003)]
+
+
 def test_a_long_open_bracket_is_read_quickly(spark):
     line = HEADER.split("main")[0] + "a:" * 50_000
     table = records(spark, record_rows([envelope(line)], topic="hdfs_log"))
