@@ -97,3 +97,21 @@ def with_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
                .select(*keys, "__bucket", F.max("__greatest").over(wb).alias("__earlier")))
     return scanned.join(earlier, [*keys, "__bucket"], "left").select(
         *[F.col(c) for c in df.columns], F.greatest("__in_bucket", "__earlier").alias(alias))
+
+
+def with_totals_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                       values: Sequence[str], suffix: str = "_before") -> DataFrame:
+    """Add ``<v>_before`` for each column ``v`` of ``values``: its sum over all earlier rows of the ``keys`` group.
+
+    ``order`` must tell the rows of a group apart; the first row has zeros.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = _bucketed(df, bucket).select("*", *[F.sum(v).over(w).alias(f"__in_{v}") for v in values])
+    wb = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (scanned.groupBy(*keys, "__bucket").agg(*[F.sum(v).alias(f"__all_{v}") for v in values])
+               .select(*keys, "__bucket", *[F.sum(f"__all_{v}").over(wb).alias(f"__earlier_{v}") for v in values]))
+    known = lambda name: F.coalesce(F.col(name), F.lit(0))
+    return scanned.join(earlier, [*keys, "__bucket"], "left").select(
+        *[F.col(c) for c in df.columns],
+        *[(known(f"__in_{v}") + known(f"__earlier_{v}")).alias(f"{v}{suffix}") for v in values])

@@ -7,7 +7,7 @@ import pytest
 from compare import diff, duck_connection
 from logweave.plans.sql import oracle_queries
 
-PLAN_MODULES = ["records", "audit", "service", "metrics", "delivery", "streams", "resume"]
+PLAN_MODULES = ["records", "audit", "service", "metrics", "delivery", "streams", "resume", "investigations"]
 
 
 def query_function(name):
