@@ -10,6 +10,7 @@ from logweave.operators import summaries as SU
 from logweave.operators.action_chains import suspicious_action_sequences as action_sequences
 from logweave.operators.audit import audit_events_from_records
 from logweave.operators.change_points import lasting_flush_slowdowns as slowdowns
+from logweave.operators.file_history import file_present_paths as present_paths
 from logweave.operators.metric_analysis import namenode_rpc_saturation
 from logweave.operators.stitching import stitched_service_logs as stitch
 from logweave.plans.tables import AUDIT, SERVICE, audit_events_of, envelopes, flush_rows_of, metric_records_of, records
@@ -43,3 +44,8 @@ def audit_summary_store(spark: SparkSession, base_dir: str) -> DataFrame:
     SU.hourly_summaries(audit_events_of(spark, base_dir, keep=["arrival_time"])).write.parquet(path)
     day = F.col("hour_start_ms") - F.pmod(F.col("hour_start_ms"), F.lit(86_400_000))
     return SU.summary_answers(SU.merge_summaries(spark.read.parquet(path), day, "day_start_ms"))
+
+
+def file_present_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Permitted audit events with the path at which the file they touched lies now."""
+    return present_paths(audit_events_of(spark, base_dir))
