@@ -6,18 +6,23 @@ topic meet their targets.  A document is then kept with a probability that is
 proportional to its cell's scale, so the sample has the target mixture.
 
 Cells and totals stay in tables, so no dimension is limited in size.  Null
-values form a category of their own.  Targets for categories without any text
+values form a category of their own, and texts without words have no tokens.  Targets for categories without any text
 are left out and the others scaled up to fill the whole.
 """
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.language import UNKNOWN, learn_centroids, nearest_labels
 from logweave.llm.texts import keep
 
+log = logging.getLogger(__name__)
+
 
 def with_topics(docs: DataFrame, label: str, carry=None, topics: int = 4, text: str = "text") -> DataFrame:
     """``row`` (the columns ``carry``) and its ``topic``: the nearest of ``topics`` text clusters per language."""
@@ -41,13 +46,14 @@ def nested_targets(cells: DataFrame, inner: str, outer: str, outer_targets: Data
         targets, F.col("main").eqNullSafe(F.col("main of"))).select(inner, (F.col("part") * F.col("share")).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01, rounds: int = 10) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01) -> DataFrame:
     """``cells`` (``tokens`` and one column per dimension) with the ``scale`` that meets all ``targets``.
 
     Each target table has its dimension and ``share``, in any unit.  Ends when
-    no total is off by more than ``tolerance`` of its target, or after
-    ``rounds`` rounds: targets that contradict each other are met as nearly as
-    they then are.  The scaled tokens sum to one.
+    no total is off by more than ``tolerance`` of its target, or when a round
+    brings the worst one less than a hundredth nearer: targets that contradict
+    each other are met as nearly as they can be, and the log says how nearly.
+    The scaled tokens sum to one.
     """
     table = cells.withColumn("scale", F.lit(1.0))
     for i, (dimension, target) in enumerate(targets.items()):
@@ -57,7 +63,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     # The shares of the categories that have text sum to one in each dimension.
     sums = [table.groupBy(d).agg(F.max(f"share{i}").alias("share")).agg(F.sum("share")).first()[0] or 1.0
             for i, d in enumerate(targets)]
-    for _ in range(rounds):
+    before = math.inf
+    while True:
         for i, dimension in enumerate(targets):
             now = F.sum(F.col("tokens") * F.col("scale")).over(Window.partitionBy(dimension))
             table = table.withColumn(f"factor{i}", F.coalesce(F.col(f"share{i}") / sums[i] / F.nullif(now, F.lit(0.0)),
@@ -69,6 +76,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
         worst = table.agg(F.max(off)).first()[0]
         if worst is None or worst <= tolerance:
             break
+        if worst > 0.99 * before:
+            log.warning("targets contradict each other: one total is off by %.1f %%", 100 * worst)
+            break
+        before = worst
     return table.select(*targets, "tokens", "scale")
 
 
@@ -105,7 +116,7 @@ def mix_documents(docs: DataFrame, carry=None, source: str = "source", language:
     """
     columns = list(docs.columns if carry is None else carry)
     about = F.struct(F.col(source).cast("string").alias("source"), F.col(language).cast("string").alias("language"),
-                     F.size(F.split(F.trim(F.coalesce(F.col(text), F.lit(""))), r"\s+")).cast("long").alias("tokens"),
+                     F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens"),
                      chance(doc_id, text, seed=seed).alias("chance"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(text).alias("text"),
                        about.alias("about"), F.col(language).alias("label"))
