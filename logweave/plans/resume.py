@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.plans.streams import family_topics
 from logweave.session import scratch_folder
 from logweave.sources.records import RECORD_SCHEMA, read_records_stream, table_path
 from logweave.streaming import flows as FL
@@ -32,10 +31,9 @@ def audit_feed_resume_after_restart(spark: SparkSession, base_dir: str) -> DataF
     root = scratch_folder(spark, "resume")
     source = f"{root}/in"
     flow = FL.audit_flow("hdfs_audit_test", topic_path=f"{root}/topic")
-    topics = family_topics(spark, base_dir, "audit")
 
     def run() -> None:
-        stream = read_records_stream(spark, f"{source}/part*", topics, maxFilesPerTrigger=8)
+        stream = read_records_stream(spark, f"{source}/part*", maxFilesPerTrigger=8)
         FL.start_flow(stream, flow, f"{root}/checkpoint", available_now=True,
                       reject_path=f"{root}/rejects").awaitTermination()
 

@@ -8,7 +8,6 @@ delivered.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +37,11 @@ def family_stream(spark: SparkSession, base_dir: str, family: str, batch_bytes:
                                family_topics(spark, base_dir, family), maxBytesPerTrigger=batch_bytes)
 
 
+def audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All records of the audit table as a stream from the start, whatever their topic."""
+    return read_records_stream(spark, table_path(base_dir, AUDIT), maxBytesPerTrigger=BATCH_BYTES)
+
+
 def metric_flush_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the jmx topics into flush rows appended to ``jmx.jmx_hdfs``; return the rows."""
     root = scratch_folder(spark, "flow-jmx")
@@ -70,7 +74,7 @@ def service_log_search_flow(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def all_flows_app(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the three flows together until the archive is consumed; report each flow's counts."""
+    """Run the three flows together until the archive is consumed; report what each counted on the way."""
     root = scratch_folder(spark, "app")
     url = derby_url()
     flows = {
@@ -79,32 +83,17 @@ def all_flows_app(spark: SparkSession, base_dir: str) -> DataFrame:
         "running": FL.running_flow("log_test/running_log", index_path=f"{root}/index"),
     }
     sources = {name: family_stream(spark, base_dir, name) for name in flows}
+    counts = {name: {} for name in flows}
     FL.run_flows(spark, sources, flows, f"{root}/checkpoints", available_now=True,
-                 reject_root=f"{root}/rejects")
-    outputs = {
-        "jmx": read_jdbc(spark, url, "jmx.jmx_hdfs"),
-        "audit": read_topic_folder(spark, f"{root}/topic"),
-        "running": spark.read.schema("doc_id STRING").json(f"{root}/index"),
-    }
-    rows = []
-    for name in flows:
-        topics = family_topics(spark, base_dir, name)
-        records_in = (spark.read.parquet(table_path(base_dir, FAMILY_TABLES[name]))
-                      .where(F.col("topic").isin(topics)).count())
-        rejects_path = f"{root}/rejects/{name}"
-        try:
-            rejected = spark.read.parquet(rejects_path).count()
-        except AnalysisException:
-            # No batch of this flow had a reject, so its reject folder was never made.
-            rejected = 0
-        rows.append((name, records_in, outputs[name].count(), rejected))
+                 reject_root=f"{root}/rejects", counts=counts)
+    rows = [(name, *map(sum, zip((0, 0, 0), *batches.values()))) for name, batches in counts.items()]
     return spark.createDataFrame(rows, "flow STRING, records_in BIGINT, rows_out BIGINT, rows_rejected BIGINT")
 
 
 def publish_action_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the audit records, publishing each batch's action count; return the messages."""
     root = scratch_folder(spark, "app-audit-count")
-    q = G.audit_count_batches(family_stream(spark, base_dir, "audit"), f"{root}/checkpoint",
+    q = G.audit_count_batches(audit_stream(spark, base_dir), f"{root}/checkpoint",
                               f"{root}/counts", topic_path=f"{root}/topic")
     q.awaitTermination()
     return read_topic_folder(spark, f"{root}/topic")
@@ -113,7 +102,7 @@ def publish_action_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_count_app(spark: SparkSession, base_dir: str) -> DataFrame:
     """The audit analysis application; returns permitted command counts over all batches."""
     root = scratch_folder(spark, "app-audit")
-    q = G.audit_count_batches(family_stream(spark, base_dir, "audit"), f"{root}/checkpoint",
+    q = G.audit_count_batches(audit_stream(spark, base_dir), f"{root}/checkpoint",
                               f"{root}/counts", topic_path=f"{root}/topic")
     q.awaitTermination()
     counts = spark.read.parquet(f"{root}/counts")
@@ -122,9 +111,13 @@ def audit_count_app(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def command_counts_stream_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-window permitted command counts maintained in update mode; the final values."""
+    """Per-window permitted command counts maintained in update mode; the final values.
+
+    An archive that takes several micro-batches must have its files in order of
+    arrival: events over 12 hours older than the newest one read before are late.
+    """
     root = scratch_folder(spark, "counts-update")
-    q = G.command_counts_stream(family_stream(spark, base_dir, "audit"), f"{root}/out",
+    q = G.command_counts_stream(audit_stream(spark, base_dir), f"{root}/out",
                                 f"{root}/checkpoint", "10 seconds", "12 hours", "update")
     q.awaitTermination()
     return G.latest_counts(spark.read.parquet(f"{root}/out"))
@@ -133,7 +126,7 @@ def command_counts_stream_update(spark: SparkSession, base_dir: str) -> DataFram
 def command_counts_stream_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final per-window permitted command counts emitted once the watermark passes."""
     root = scratch_folder(spark, "counts-append")
-    q = G.command_counts_stream(family_stream(spark, base_dir, "audit"), f"{root}/out",
+    q = G.command_counts_stream(audit_stream(spark, base_dir), f"{root}/out",
                                 f"{root}/checkpoint", "10 seconds", "10 minutes", "append")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out").select("window_start_ms", "cmd", "n")
@@ -149,7 +142,11 @@ def latest_flush_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of the three tables as one stream without repeated copies."""
+    """Records of the three tables as one stream without repeated copies.
+
+    An archive that takes several micro-batches must have its files in order of
+    arrival: records over 10 minutes older than the newest one read before are late.
+    """
     root = scratch_folder(spark, "dedup")
     for name in (SERVICE, AUDIT, JMX):
         source = read_records_stream(spark, table_path(base_dir, name), maxBytesPerTrigger=BATCH_BYTES)
