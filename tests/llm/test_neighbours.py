@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.llm.neighbours import nearest_neighbours
+from logweave.llm.neighbours import TILE, nearest_in_block, nearest_neighbours
 
 
 def brute_force(rows, asked, k):
@@ -46,3 +46,16 @@ def test_search_equals_all_pairs(spark, kind, blocks):
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_neighbours(table, F.lit(True)).collect() == []
+
+
+def test_blocks_of_several_tiles():
+    random = np.random.default_rng(8)
+    vectors = np.concatenate([random.normal(c, 0.3, (TILE, 1100)) for c in (0, 0.1, 5)]).astype(np.float32)
+    ids = np.arange(len(vectors)) * 3
+    asked = np.array([5, TILE + 7, 3 * TILE - 1])
+    for name, near in nearest_in_block((ids[asked], vectors[asked]), (ids, vectors), 10):
+        apart = np.sqrt(((vectors.astype(float) - vectors[name // 3]) ** 2).sum(1))
+        apart[name // 3] = np.inf
+        best = np.lexsort((ids, apart))[:10]
+        assert [i for _, i in near] == ids[best].tolist()
+        assert np.allclose([d for d, _ in near], apart[best], rtol=1e-12)
