@@ -3,11 +3,10 @@
 An existing subword vocabulary spans a lattice over each text: every way to cut
 it into pieces is a path.  A path's probability is the product of its pieces'
 probabilities, and the score is the log10 of the sum over all paths, by forward
-recursion in log space.  Piece probabilities are the pieces' shares in the
-distinct training words.  A word that occurs in the training texts is one more
-piece, by its own share there, so the model grows with the corpus; the subword
-paths get the weight of a new word (distinct words over all words and distinct
-words), and every text keeps a proper probability.
+recursion in log space.  Piece probabilities start from the vocabulary's order,
+which lists frequent pieces first, and are fitted to the counts of all training
+words by expectation maximisation over all segmentations.  The end of a text is
+one more piece, so every text has a proper probability.
 
 Pieces do not cross white space, so a text's score is the sum of its words'
 scores and of one end mark, and every distinct word is scored once.  The most
@@ -21,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -32,7 +31,9 @@ from pyspark.sql import functions as F
 from logweave.llm.texts import keep, score_texts, summarise
 
 SPACE = "▁"  # how vocabularies write the space before a word
+WORD_END = 0x110000  # beyond all characters
 WORDS_AT_ONCE = 200_000
+LN10 = math.log(10)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -60,53 +61,151 @@ def count_words(docs: DataFrame, text: str, trained: str) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
 
 
-def log_sum(paths: list[float]) -> float:
-    """log10 of the sum of probabilities given as log10."""
-    best = max(paths)
-    return best if len(paths) == 1 else best + math.log10(sum(10 ** (p - best) for p in paths))
-
-
 class Lattice:
-    """Marginal log10 probability of a word over all its segmentations."""
-
-    def __init__(self, pieces: dict[str, float], single_bytes: list[float]):
-        self.pieces, self.single_bytes = pieces, single_bytes
-        self.longest = max(map(len, pieces), default=1)
-
-    def score(self, word: str) -> float:
-        text = SPACE + word
-        get, longest = self.pieces.get, self.longest
-        forward = [0.0]
-        for end in range(1, len(text) + 1):
-            paths = [forward[start] + weight for start in range(max(0, end - longest), end)
-                     if (weight := get(text[start:end])) is not None]
-            if text[end - 1] not in self.pieces:
-                spelled = text[end - 1].encode("utf-8", "replace")
-                paths.append(forward[end - 1] + sum(self.single_bytes[b] for b in spelled))
-            forward.append(log_sum(paths))
-        return forward[-1]
-
+    """The pieces of a vocabulary laid over words, many words at a time.
 
-def learn_lattice(words: DataFrame, vocabulary: bytes) -> tuple[Lattice, float]:
-    """The lattice with each piece's share in the distinct training words, and the end mark's log10 share."""
+    Units are the pieces, then the 256 bytes, which spell characters that are no
+    piece.  ``weights`` holds a natural logarithm for each unit.
+    """
 
-    def count(rows: Iterator[tuple]):
-        cut = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-        total: Counter = Counter()
-        for (word,) in rows:
-            total.update(cut.encode(word.decode("utf-8", "replace")))
-        yield from total.items()
-
-    pieces = summarise(words.where("c > 0").select("word"), count, {"piece": "int", "n": "long"})
-    counts = dict(pieces.groupBy("piece").agg(F.sum("n")).collect())
-    model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-    usable = [i for i in range(model.get_piece_size())
-              if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    total = math.log10(sum(counts.get(i, 0) + 0.5 for i in usable) + 1.5)
-    share = {i: math.log10(counts.get(i, 0) + 0.5) - total for i in usable}
-    named = {model.id_to_piece(i): share[i] for i in usable if not model.is_byte(i)}
-    single = [share.get(model.piece_to_id(f"<0x{b:02X}>"), math.log10(0.5) - total) for b in range(256)]
-    return Lattice(named, single), math.log10(1.5) - total
+    def __init__(self, pieces: list[str]):
+        self.size = len(pieces)
+        steps: dict[int, int] = {}
+        named = [-1]
+        for unit, piece in enumerate(pieces):
+            state = 0
+            for char in piece:
+                key = state << 21 | ord(char)
+                if key not in steps:
+                    steps[key] = len(named)
+                    named.append(-1)
+                state = steps[key]
+            named[state] = unit
+        # The trie: from a state and a character (one sorted key) to the next state, and each state's piece.
+        self.keys = np.array([*sorted(steps), np.iinfo(np.int64).max])
+        self.after = np.array([*map(steps.get, self.keys[:-1].tolist()), 0])
+        self.named = np.array(named)
+
+    def _edges(self, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, end and unit of every piece that fits; units from ``size`` on stand for the characters in the last array."""
+        at, state, size = np.arange(len(text)), np.zeros(len(text), np.int64), 0
+        spelled = text < WORD_END
+        found = []
+        while len(at):
+            key = state << 21 | text[at + size]
+            place = np.searchsorted(self.keys, key)
+            fits = self.keys[place] == key
+            at, state, size = at[fits], self.after[place[fits]], size + 1
+            unit = self.named[state]
+            whole = unit >= 0
+            found.append((at[whole], at[whole] + size, unit[whole]))
+            if size == 1:
+                spelled[at[whole]] = False
+        alone = np.flatnonzero(spelled)
+        chars, which = np.unique(text[alone], return_inverse=True)
+        found.append((alone, alone + 1, self.size + which))
+        return *map(np.concatenate, zip(*found, strict=True)), chars
+
+    def read(self, words: list[str], weights: np.ndarray, times: np.ndarray | None = None):
+        """Log probability of each word over all its segmentations.
+
+        With ``times``, how often each word occurs, also the expected number of
+        uses of every unit.
+        """
+        text = np.frombuffer("".join(f"{SPACE}{w}\n" for w in words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        last = np.flatnonzero(text == ord("\n"))
+        text[last] = WORD_END
+        first = np.append(0, last[:-1] + 1)
+        depth = np.arange(len(text)) - np.repeat(first, last - first + 1)
+        start, end, unit, chars = self._edges(text)
+        spellings = [np.frombuffer(chr(c).encode(), np.uint8) + self.size for c in chars]
+        cost = np.append(weights[:self.size], [weights[s].sum() for s in spellings])[unit]
+
+        def recur(reached: np.ndarray, came: np.ndarray, order: np.ndarray) -> np.ndarray:
+            """Sum the paths into each place ``reached``, all words in step, in the given order of depths."""
+            total = np.zeros(len(text))
+            to, source, weight = reached[order], came[order], cost[order]
+            groups = np.flatnonzero(np.append(True, to[1:] != to[:-1]))
+            level = depth[to[groups]]
+            bounds = [*np.flatnonzero(np.append(True, level[1:] != level[:-1])).tolist(), len(groups)]
+            cuts = np.append(groups, len(to))
+            for low, high in zip(bounds, bounds[1:]):
+                a, b = cuts[low], cuts[high]
+                total[to[groups[low:high]]] = np.logaddexp.reduceat(total[source[a:b]] + weight[a:b], groups[low:high] - a)
+            return total
+
+        forward = recur(end, start, np.argsort(depth[end] * len(text) + end))
+        if times is None:
+            return forward[last]
+        backward = recur(start, end, np.argsort(start - depth[start] * len(text)))
+        word = np.searchsorted(last, start)
+        uses = np.bincount(unit, np.exp(forward[start] + cost + backward[end] - forward[last][word]) * times[word],
+                           self.size + len(chars))
+        expected = np.append(uses[:self.size], np.zeros(256))
+        for n, units in zip(uses[self.size:], spellings, strict=True):
+            np.add.at(expected, units, n)
+        return forward[last], expected
+
+
+def in_parts(rows: Iterable[tuple], most: int = 200_000) -> Iterator[list[tuple]]:
+    """Rows that start with a word, in lists of about ``most`` bytes."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(row[0]) + 1
+        if size >= most:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def decoded(part: list[tuple]) -> list[str]:
+    return [row[0].decode("utf-8", "replace") for row in part]
+
+
+def read_vocabulary(path: str) -> list[str]:
+    """The pieces of a vocabulary file, without control signs and single bytes."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    return [model.id_to_piece(i) for i in range(model.get_piece_size())
+            if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
+
+
+def shares(uses: np.ndarray) -> np.ndarray:
+    """Smoothed log shares of units that were used so often."""
+    return np.log((uses + 0.5) / (uses + 0.5).sum())
+
+
+def fit_weights(words: DataFrame, lattice: Lattice, texts: int, least_gain: float = 0.005) -> np.ndarray:
+    """Weights of all units and, last, of the end mark, fitted to the training words (``word``, ``c``).
+
+    Rounds of expectation maximisation go on while one adds at least
+    ``least_gain`` to the mean log10 probability of a word.
+    """
+    units = lattice.size + 256
+    weights = -np.log(np.arange(1.0, units + 2))
+    weights -= np.log(np.exp(weights).sum())
+    trained, before = words.where("c > 0").select("word", "c"), -math.inf
+    while True:
+        def count(rows: Iterator[tuple], weights=weights):
+            total, score, n = np.zeros(units), 0.0, 0
+            for part in in_parts(rows):
+                times = np.array([c for _, c in part], float)
+                found, expected = lattice.read(decoded(part), weights, times)
+                total, score, n = total + expected, score + float(found @ times), n + times.sum()
+            yield from ((i, float(total[i])) for i in np.flatnonzero(total).tolist())
+            yield from ((-1, score), (-2, float(n)))
+
+        parts = summarise(trained, count, {"unit": "int", "uses": "double"})
+        uses = dict(parts.groupBy("unit").agg(F.sum("uses")).collect())  # one row per unit
+        mean = uses.pop(-1, 0.0) / max(uses.pop(-2, 0.0), 1) / LN10
+        expected = np.zeros(units + 1)
+        expected[list(uses)] = list(uses.values())
+        expected[-1] = texts
+        weights = shares(expected)
+        if mean - before < least_gain:
+            return weights
+        before = mean
 
 
 def score_documents(docs: DataFrame, trained: str, vocabulary_path: str, carry=None, text: str = "text",
@@ -118,25 +217,18 @@ def score_documents(docs: DataFrame, trained: str, vocabulary_path: str, carry=N
     for comparison) and ``score`` (the lattice's log10 probability).  The
     ``frequent`` most frequent words are looked up in memory, the rest joined.
     """
-    with open(vocabulary_path, "rb") as file:
-        vocabulary = file.read()
+    lattice = Lattice(read_vocabulary(vocabulary_path))
     texts = docs.where(F.col(trained)).count()
     words = keep(count_words(docs, text, trained), "word-counts")
     size, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     size, kinds = size + texts, kinds + (texts > 0)
-    lattice, end_score = learn_lattice(words, vocabulary)
+    weights = fit_weights(words, lattice, texts)
     rare = math.log10(size + 0.5 * (kinds + 1))
-    new = max(kinds, 1)
-
-    def with_whole(c: int, subwords: float) -> float:
-        """Add the path that takes a token seen ``c`` times as one piece."""
-        paths = [subwords + math.log10(new / (size + new))]
-        return log_sum(paths + [math.log10(c / (size + new))] if c else paths)
 
     def rate(rows: Iterator[tuple]):
-        for word, n, c in rows:
-            paths = lattice.score(word.decode("utf-8", "replace"))
-            yield word, n, int(c > 0), math.log10(c + 0.5) - rare, with_whole(c, paths)
+        for part in in_parts(rows):
+            for (word, n, c), score in zip(part, lattice.read(decoded(part), weights).tolist(), strict=True):
+                yield word, n, int(c > 0), math.log10(c + 0.5) - rare, score / LN10
 
     scored = keep(summarise(words.select("word", "n", "c"), rate,
                             {"word": "binary", "n": "long", "known": "int", "base": "double", "lattice": "double"}),
@@ -167,4 +259,4 @@ def score_documents(docs: DataFrame, trained: str, vocabulary_path: str, carry=N
     return first.drop("others").join(others, "at", "left").select(
         "row", (F.col("n_words") + 1).alias("n_tokens"), total("known", end_known).alias("n_known"),
         F.lit(size).cast("long").alias("train_tokens"), total("base", end_base).alias("base_score"),
-        total("lattice", with_whole(texts, end_score)).alias("score"))
+        total("lattice", float(weights[-1]) / LN10).alias("score"))

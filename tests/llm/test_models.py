@@ -145,18 +145,53 @@ def test_toxicity_is_learned_despite_null_texts_and_copies(spark):
     assert all((r.score >= 0.3) == (r.row.doc_id % 4 == 0) for r in found)
 
 
+PIECES = ["▁", "▁a", "a", "b", "ab", "ba", "▁ab"]
+
+
+def segmentations(word, weights):
+    """Every way to cut a word into pieces, with its probability."""
+    whole, ways = "▁" + word, []
+    for n in range(len(whole)):
+        for cuts in combinations(range(1, len(whole)), n):
+            edges = [0, *cuts, len(whole)]
+            parts = [whole[a:b] for a, b in zip(edges, edges[1:])]
+            if all(p in PIECES for p in parts):
+                ways.append((parts, math.exp(sum(weights[PIECES.index(p)] for p in parts))))
+    return ways
+
+
 def test_lattice_sums_over_all_segmentations():
-    pieces = {"▁": -1.0, "▁a": -1.2, "a": -0.9, "b": -1.1, "ab": -1.5, "ba": -2.0, "▁ab": -2.2}
-    model = lattice.Lattice(pieces, [-3.0] * 256)
-    for word in ("a", "abab", "bbaab"):
-        whole, total = "▁" + word, 0.0
-        for n in range(len(whole)):
-            for cuts in combinations(range(1, len(whole)), n):
-                edges = [0, *cuts, len(whole)]
-                parts = [whole[a:b] for a, b in zip(edges, edges[1:])]
-                total += 10 ** sum(pieces[p] for p in parts) if all(p in pieces for p in parts) else 0
-        assert model.score(word) == pytest.approx(math.log10(total))
-    assert model.score("é") == pytest.approx(-7.0)  # its two bytes after the space
+    model = lattice.Lattice(PIECES)
+    weights = np.append([-1.0, -1.2, -0.9, -1.1, -1.5, -2.0, -2.2], np.full(256, -3.0))
+    words, times = ["a", "abab", "bbaab", "a", "b" * 9], np.array([1.0, 5, 2, 3, 1])
+    scores, uses = model.read(words, weights, times)
+    expected = np.zeros(len(PIECES))
+    for word, n, score in zip(words, times, scores):
+        ways = segmentations(word, weights)
+        total = sum(p for _, p in ways)
+        assert score == pytest.approx(math.log(total))
+        for parts, p in ways:
+            for part in parts:
+                expected[PIECES.index(part)] += n * p / total
+    assert uses[:len(PIECES)] == pytest.approx(expected) and not uses[len(PIECES):].any()
+    scores, uses = model.read(["é", "", "aé"], weights, np.ones(3))
+    assert scores[:2] == pytest.approx([-7.0, -1.0])  # two bytes after the space; the space alone
+    assert uses[len(PIECES) + 0xC3] == pytest.approx(2)
+    assert model.read(["x" * 50_000], weights)[0] == pytest.approx(-1 - 3 * 50_000)
+
+
+def test_fitting_raises_the_likelihood(spark):
+    words = spark.createDataFrame([(b"abab", 50), (b"ba", 9), (b"b", 1), (b"zz", 0)], "word binary, c long")
+    model = lattice.Lattice(PIECES)
+    weights = lattice.fit_weights(words, model, 10, least_gain=1e-4)
+    assert np.exp(weights).sum() == pytest.approx(1)
+
+    def likelihood(w):
+        return float(model.read(["abab", "ba", "b"], w) @ [50, 9, 1]) + 10 * w[-1]
+
+    flat = np.full(len(weights), -math.log(len(weights)))
+    once = lattice.shares(np.append(model.read(["abab", "ba", "b"], flat, np.array([50.0, 9, 1]))[1], 10))
+    assert likelihood(flat) < likelihood(once) < likelihood(weights)
 
 
 def test_document_likelihood(spark):
@@ -176,8 +211,8 @@ def test_document_likelihood(spark):
         assert r.n_known == sum(counts[w] > 0 for w in own)
         assert r.base_score == pytest.approx(
             sum(math.log10((counts[w] + 0.5) / (len(tokens) + 0.5 * (kinds + 1))) for w in own))
-        if r.n_known == r.n_tokens:  # subword paths add to the share of a known word
-            whole = sum(math.log10(counts[w] / (len(tokens) + kinds)) for w in own)
-            assert whole < r.score < 0
+        assert r.score < 0
+    ends = {r.score for r in results[0] if r.n_tokens == 1}  # null, empty and blank texts
+    assert len(ends) == 1 and max(r.score for r in results[0]) in ends
     empty = lattice.score_documents(docs.limit(0), "learn", path, ["doc_id"])
     assert empty.count() == 0
