@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -147,7 +147,7 @@ class Lattice:
         return forward[last], expected
 
 
-def in_parts(rows: Iterable[tuple], most: int = 200_000) -> Iterator[list[tuple]]:
+def in_parts(rows: Iterable[tuple], most: int = 30_000) -> Iterator[list[tuple]]:
     """Rows that start with a word, in lists of about ``most`` bytes."""
     part, size = [], 0
     for row in rows:
@@ -176,36 +176,54 @@ def shares(uses: np.ndarray) -> np.ndarray:
     return np.log((uses + 0.5) / (uses + 0.5).sum())
 
 
-def fit_weights(words: DataFrame, lattice: Lattice, texts: int, least_gain: float = 0.005) -> np.ndarray:
+def count_uses(rows: Iterable[tuple], lattice: Lattice, weights: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Expected uses of every unit in words (``word, times``), their log probability and their number."""
+    uses, score, words = np.zeros(lattice.size + 256), 0.0, 0.0
+    for part in in_parts(rows):
+        times = np.array([n for _, n in part], float)
+        found, expected = lattice.read(decoded(part), weights, times)
+        uses, score, words = uses + expected, score + float(found @ times), words + times.sum()
+    return uses, score, words
+
+
+def fit_weights(words: DataFrame, lattice: Lattice, texts: int, least_gain: float = 0.005,
+                first: int = 20_000) -> np.ndarray:
     """Weights of all units and, last, of the end mark, fitted to the training words (``word``, ``c``).
 
     Rounds of expectation maximisation go on while one adds at least
-    ``least_gain`` to the mean log10 probability of a word.
+    ``least_gain`` to the mean log10 probability of a word.  A fit to the
+    ``first`` most frequent words is where the rounds over all words start,
+    which saves about half of them.
     """
-    units = lattice.size + 256
-    weights = -np.log(np.arange(1.0, units + 2))
-    weights -= np.log(np.exp(weights).sum())
-    trained, before = words.where("c > 0").select("word", "c"), -math.inf
-    while True:
-        def count(rows: Iterator[tuple], weights=weights):
-            total, score, n = np.zeros(units), 0.0, 0
-            for part in in_parts(rows):
-                times = np.array([c for _, c in part], float)
-                found, expected = lattice.read(decoded(part), weights, times)
-                total, score, n = total + expected, score + float(found @ times), n + times.sum()
-            yield from ((i, float(total[i])) for i in np.flatnonzero(total).tolist())
+    trained = words.where("c > 0").select("word", "c")
+
+    def fit(weights: np.ndarray, count: Callable) -> np.ndarray:
+        before = -math.inf
+        while True:
+            uses, score, n = count(weights)
+            weights = shares(np.append(uses, texts))
+            mean = score / max(n, 1) / LN10
+            if mean - before < least_gain:
+                return weights
+            before = mean
+
+    def count_everywhere(weights: np.ndarray) -> tuple[np.ndarray, float, float]:
+        def count(rows: Iterator[tuple]):
+            uses, score, n = count_uses(rows, lattice, weights)
+            yield from ((i, float(uses[i])) for i in np.flatnonzero(uses).tolist())
             yield from ((-1, score), (-2, float(n)))
 
         parts = summarise(trained, count, {"unit": "int", "uses": "double"})
-        uses = dict(parts.groupBy("unit").agg(F.sum("uses")).collect())  # one row per unit
-        mean = uses.pop(-1, 0.0) / max(uses.pop(-2, 0.0), 1) / LN10
-        expected = np.zeros(units + 1)
-        expected[list(uses)] = list(uses.values())
-        expected[-1] = texts
-        weights = shares(expected)
-        if mean - before < least_gain:
-            return weights
-        before = mean
+        sums = dict(parts.groupBy("unit").agg(F.sum("uses")).collect())  # one row per unit
+        score, n = sums.pop(-1, 0.0), sums.pop(-2, 0.0)
+        uses = np.zeros(lattice.size + 256)
+        uses[list(sums)] = list(sums.values())
+        return uses, score, n
+
+    ranks = np.arange(1.0, lattice.size + 258)
+    frequent = [(bytes(w), c) for w, c in trained.orderBy(F.desc("c"), "word").limit(first).collect()]
+    start = fit(np.log(1 / ranks / (1 / ranks).sum()), lambda weights: count_uses(frequent, lattice, weights))
+    return fit(start, count_everywhere)
 
 
 def score_documents(docs: DataFrame, trained: str, vocabulary_path: str, carry=None, text: str = "text",
