@@ -5,8 +5,10 @@ Document words stream through it, which yields at every word the longest run
 of words that ends there and occurs in an item.  A run of at least ``window``
 words, or a whole item shorter than that, is a contaminated passage.
 
-A benchmark larger than ``block_words`` words is scanned in several automata,
-one after the other, so the size of what executors hold is bounded.
+An automaton is kept in flat arrays and takes items until it holds
+``block_bytes``.  A larger benchmark is scanned in several automata, one after
+the other, so the size of what executors hold is bounded; between them only the
+passages found are written, by a digest of their text.
 
 Null texts have no words.  Items without words, and items without an id, match
 nothing that could be reported: the former are skipped, the latter mark words
@@ -16,9 +18,12 @@ but are not listed.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,94 +41,154 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class PassageAutomaton:
-    """Suffix automaton of word sequences that reports the items behind each match."""
+    """Suffix automaton of word sequences that reports the items behind each match.
 
-    def __init__(self, items: Iterable[tuple[str | None, list[bytes]]], window: int):
+    Takes items (name, words) from an iterator until it holds ``most_bytes``.
+    Words are numbered.  Most states have one next word, which is kept in arrays
+    (``word``, ``next``); dictionaries hold the other next words of a state.
+    """
+
+    STATE_BYTES, BRANCH_BYTES, WORD_BYTES = 48, 320, 200
+
+    def __init__(self, items: Iterator[tuple[str | None, list[bytes]]], window: int, most_bytes: float = float("inf")):
         self.window = window
-        self.steps: list[dict[bytes, int]] = [{}]
-        self.link, self.length = [-1], [0]
+        self.numbers: dict[bytes, int] = {}
+        self.word, self.next, self.link, self.length = (array("i") for _ in range(4))
+        self.more: dict[int, dict[int, int]] = {}
+        self.branches = 0  # entries of ``more``
+        self._state(0, -1)
         self.ids: list[str | None] = []
-        ends, whole = [], []
+        ends, owners = array("i"), array("i")  # the state after each word of each item
+        whole: dict[int, tuple[int, list[int]]] = {}  # short items by their last state
         for item_id, words in items:
-            state, path = 0, []
+            state = 0
             for word in words:
-                state = self._append(state, word)
-                path.append(state)
-            ends.append(path)
-            whole.append(len(words) if len(words) < window else 0)
+                state = self._append(state, self.numbers.setdefault(word, len(self.numbers)))
+                ends.append(state)
+                owners.append(len(self.ids))
+            if 0 < len(words) < window:
+                whole.setdefault(len(ends) - 1, (len(words), []))[1].append(len(self.ids))
             self.ids.append(item_id)
-        count = len(self.link)
-        # Items whose words contain the sequences of a state: those that pass through it or below it.
-        self.items: list[set[int]] = [set() for _ in range(count)]
-        for item, path in enumerate(ends):
-            for state in path:
-                while state > 0 and item not in self.items[state]:
-                    self.items[state].add(item)
-                    state = self.link[state]
-        complete: dict[int, list[int]] = defaultdict(list)
-        for item, path in enumerate(ends):
-            if whole[item]:
-                state = path[-1]
-                while self.length[self.link[state]] >= whole[item]:
-                    state = self.link[state]
-                complete[state].append(item)
+            if self.size() >= most_bytes:
+                break
+        self._finish(ends, owners, whole)
+
+    def size(self) -> int:
+        """Bytes held, at most; dictionaries are counted by their entries."""
+        return (self.STATE_BYTES * len(self.link) + self.BRANCH_BYTES * self.branches
+                + self.WORD_BYTES * (len(self.numbers) + len(self.ids)))
+
+    def _finish(self, ends: array, owners: array, whole: dict[int, tuple[int, list[int]]]) -> None:
+        """Note for every state what a match there means."""
+        count, link, length = len(self.link), self.link, self.length
+        complete: dict[int, dict[int, list[int]]] = {}
+        for end, (words, found) in whole.items():
+            state = ends[end]
+            while length[link[state]] >= words:
+                state = link[state]
+            complete.setdefault(state, {}).setdefault(words, []).extend(found)
+        # Items whose words contain the sequences of a state end in it or below it.  In ``owners``, sorted
+        # so that every state has its own ends first and then those of the states below, they are one range.
+        own = np.bincount(np.frombuffer(ends, np.int32), minlength=count) if ends else np.zeros(count, np.int64)
+        by_length = array("i", np.argsort(np.frombuffer(length, np.int32), kind="stable").astype(np.int32).tobytes())
+        below = array("i", own.astype(np.int32).tobytes())
+        for state in reversed(by_length):
+            if state:
+                below[link[state]] += below[state]
+        self.low, free = array("i", bytes(4 * count)), array("i", own.astype(np.int32).tobytes())
         # For every state: the state of its last ``window`` words, and the short items that end there.
-        self.last_window, self.short = [0] * count, [()] * count
-        for state in sorted(range(1, count), key=self.length.__getitem__):
-            above = self.link[state]
-            self.last_window[state] = self.last_window[above] or (state if self.length[state] >= window else 0)
-            own = {}
-            for item in complete.get(state, ()):
-                own.setdefault(whole[item], []).append(item)
-            self.short[state] = self.short[above] + tuple(own.items())
-
-    def _append(self, last: int, word: bytes) -> int:
+        self.last_window, self.short = array("i", bytes(4 * count)), array("i", bytes(4 * count))
+        self.shorts: list[tuple] = [()]
+        for state in by_length:
+            if not state:
+                continue
+            above = link[state]
+            self.low[state] = free[above]
+            free[above] += below[state]
+            free[state] += self.low[state]
+            self.last_window[state] = self.last_window[above] or (state if length[state] >= self.window else 0)
+            self.short[state] = self.short[above]
+            if state in complete:
+                self.short[state] = len(self.shorts)
+                self.shorts.append(self.shorts[self.short[above]] + tuple(complete[state].items()))
+        self.below = below
+        place = array("i", self.low)
+        self.owners = array("i", bytes(4 * len(ends)))
+        for state, owner in zip(ends, owners, strict=True):
+            self.owners[place[state]] = owner
+            place[state] += 1
+
+    def items(self, state: int) -> set[int]:
+        """The items that contain the sequences of a state."""
+        return set(self.owners[self.low[state]:self.low[state] + self.below[state]])
+
+    def _step(self, state: int, word: int) -> int:
+        """The state after ``word``, or -1."""
+        if self.word[state] == word:
+            return self.next[state]
+        return self.more[state].get(word, -1) if state in self.more else -1
+
+    def _lead(self, state: int, word: int, to: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.next[state] = word, to
+        else:
+            others = self.more.setdefault(state, {})
+            self.branches += word not in others
+            others[word] = to
+
+    def _append(self, last: int, word: int) -> int:
         """Extend the sequence that ends in state ``last`` by ``word``; the state of the result."""
-        known = self.steps[last].get(word)
-        if known is not None:
+        known = self._step(last, word)
+        if known >= 0:
             return known if self.length[known] == self.length[last] + 1 else self._split(last, word, known)
-        new = self._state({}, self.length[last] + 1, 0)
+        new = self._state(self.length[last] + 1, 0)
         at = last
-        while at >= 0 and word not in self.steps[at]:
-            self.steps[at][word] = new
+        while at >= 0 and (known := self._step(at, word)) < 0:
+            self._lead(at, word, new)
             at = self.link[at]
         if at >= 0:
-            known = self.steps[at][word]
             exact = self.length[known] == self.length[at] + 1
             self.link[new] = known if exact else self._split(at, word, known)
         return new
 
-    def _state(self, steps: dict[bytes, int], length: int, link: int) -> int:
-        self.steps.append(steps)
+    def _state(self, length: int, link: int) -> int:
+        self.word.append(-1)
+        self.next.append(-1)
         self.length.append(length)
         self.link.append(link)
         return len(self.link) - 1
 
-    def _split(self, at: int, word: bytes, known: int) -> int:
+    def _split(self, at: int, word: int, known: int) -> int:
         """Give the sequences of ``known`` that are no longer than those reached from ``at`` a state."""
-        shorter = self._state(dict(self.steps[known]), self.length[at] + 1, self.link[known])
+        shorter = self._state(self.length[at] + 1, self.link[known])
+        self.word[shorter], self.next[shorter] = self.word[known], self.next[known]
+        if known in self.more:
+            self.more[shorter] = dict(self.more[known])
+            self.branches += len(self.more[known])
         self.link[known] = shorter
-        while at >= 0 and self.steps[at].get(word) == known:
-            self.steps[at][word] = shorter
+        while at >= 0 and self._step(at, word) == known:
+            self._lead(at, word, shorter)
             at = self.link[at]
         return shorter
 
     def passages(self, words: list[bytes]) -> tuple[list[int], set[int]]:
         """Flat list of passage bounds (first word, word after the last) and the items found."""
-        steps, link, length = self.steps, self.link, self.length
+        number, step, link, length = self.numbers.get, self._step, self.link, self.length
         last_window, short, window = self.last_window, self.short, self.window
         bounds: list[int] = []
         states: set[int] = set()
         items: set[int] = set()
         state = run = 0
-        for at, word in enumerate(words):
-            after = steps[state].get(word)
-            while after is None and state:
+        for at, name in enumerate(words):
+            word = number(name)
+            if word is None:
+                state = run = 0
+                continue
+            after = step(state, word)
+            while after < 0:  # every numbered word leads on from the first state
                 state = link[state]
                 run = length[state]
-                after = steps[state].get(word)
-            if after is None:
-                continue
+                after = step(state, word)
             state = after
             run += 1
             size = 0
@@ -131,7 +196,7 @@ class PassageAutomaton:
                 size = window
                 states.add(last_window[state])
             if short[state]:
-                for words_in, found in short[state]:
+                for words_in, found in self.shorts[short[state]]:
                     if words_in <= run:
                         size = max(size, words_in)
                         items.update(found)
@@ -142,23 +207,21 @@ class PassageAutomaton:
                     start = min(start, bounds.pop())
                 bounds += (start, end)
         for found in states:
-            items |= self.items[found]
+            items |= self.items(found)
         return bounds, items
 
 
 def automata(items: DataFrame, item_id: str, text: str, window: int,
-             block_words: int) -> Iterator[PassageAutomaton]:
-    """Automata of all items, each over at most ``block_words`` words and one item more."""
-    block, size = [], 0
+             block_bytes: int) -> Iterator[PassageAutomaton]:
+    """Automata of all items, each of at most ``block_bytes`` and one item more."""
     rows = items.select(F.col(item_id).cast("string"), F.col(text).cast("string")).distinct()
-    for name, content in rows.toLocalIterator():
-        if words := words_of(content):
-            block.append((name, words))
-            size += len(words)
-        if size >= block_words:
-            yield PassageAutomaton(block, window)
-            block, size = [], 0
-    yield PassageAutomaton(block, window)
+    named = ((name, words) for name, content in rows.toLocalIterator() if (words := words_of(content)))
+    first = next(named, None)
+    if first is None:
+        yield PassageAutomaton(iter(()), window)
+    while first:
+        yield PassageAutomaton(chain([first], named), window, block_bytes)
+        first = next(named, None)
 
 
 def merged(bounds: list[int]) -> list[int]:
@@ -174,7 +237,7 @@ def merged(bounds: list[int]) -> list[int]:
 
 def find_passages(docs: DataFrame, items: DataFrame, carry=None, window: int = 13, text: str = "text",
                   item_id: str = "item_id", item_text: str = "text",
-                  block_words: int = 2_000_000) -> DataFrame:
+                  block_bytes: int = 200_000_000) -> DataFrame:
     """Benchmark passages of every document.
 
     Returns ``row`` (the columns ``carry``), ``n_words``, ``n_hit`` (words
@@ -183,28 +246,37 @@ def find_passages(docs: DataFrame, items: DataFrame, carry=None, window: int = 1
     """
     fields = {"n_words": "long", "n_hit": "long", "passages": "array<int>", "item_ids": "array<string>"}
     columns = list(docs.columns if carry is None else carry)
-    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
-                        F.col(text).cast("string").alias("text"),
-                        F.array().cast("array<int>").alias("passages"),
-                        F.array().cast("array<string>").alias("item_ids"))
-    blocks = automata(items, item_id, item_text, window, block_words)
-    automaton = next(blocks)
-    while automaton:
-        def make(automaton=automaton):
-            def scan(doc: dict) -> tuple:
-                words = words_of(doc["text"])
-                bounds, hits = automaton.passages(words)
-                bounds = merged(doc["passages"] + bounds)
-                names = {automaton.ids[i] for i in hits} - {None}
-                return len(words), sum(bounds[1::2]) - sum(bounds[::2]), bounds, sorted(names.union(doc["item_ids"]))
-            return scan
-
-        automaton = next(blocks, None)
-        if automaton is None:
-            done = score_texts(found, make, fields, ["row"], F.struct("text", "passages", "item_ids"))
-            return done.select("row.row", *fields)
-        part = score_texts(found, make, fields, ["row", "text"], F.struct("text", "passages", "item_ids"))
-        found = keep(part.select("row.*", "passages", "item_ids"), "benchmark-scan")
+    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+                        F.col(text).cast("string").alias("text"))
+    none = {"passages": F.array().cast("array<int>"), "item_ids": F.array().cast("array<string>")}
+
+    def scan(found: DataFrame, automaton: PassageAutomaton, carried: str) -> DataFrame:
+        """Add the passages of one automaton to those in ``found``."""
+
+        def read(doc: dict) -> tuple:
+            words = words_of(doc["text"])
+            bounds, hits = automaton.passages(words)
+            bounds = merged(doc["passages"] + bounds)
+            names = {automaton.ids[i] for i in hits} - {None}
+            return len(words), sum(bounds[1::2]) - sum(bounds[::2]), bounds, sorted(names.union(doc["item_ids"]))
+
+        done = score_texts(found, lambda: read, fields, [carried], F.struct("text", "passages", "item_ids"))
+        return done.select(f"row.{carried}", *fields)
+
+    blocks = automata(items, item_id, item_text, window, block_bytes)
+    automaton, earlier = next(blocks), []
+    for following in blocks:
+        part = scan(texts.select(F.sha2("text", 256).alias("digest"), "text").withColumns(none), automaton, "digest")
+        earlier.append(keep(part.where("n_hit > 0").select("digest", "passages", "item_ids").dropDuplicates(["digest"]),
+                            "benchmark-scan"))
+        automaton = following
+    if not earlier:
+        return scan(texts.withColumns(none), automaton, "row")
+    # A text has at most one row for each automaton.
+    found = reduce(DataFrame.union, earlier).groupBy("digest").agg(
+        *[F.flatten(F.collect_list(c)).alias(c) for c in none])
+    joined = texts.withColumn("digest", F.sha2("text", 256)).join(found, "digest", "left")
+    return scan(joined.withColumns({c: F.coalesce(c, empty) for c, empty in none.items()}), automaton, "row")
 
 
 def contaminated(words_per_hit: int = 20):

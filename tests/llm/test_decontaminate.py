@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 from corpus import ODD, documents, prose
 
@@ -22,13 +23,25 @@ def test_automaton_finds_what_a_search_finds():
     for window in (2, 4):
         for _ in range(150):
             items = [(str(i), [pick.choice([b"a", b"b", b"c"]) for _ in range(pick.randint(1, 9))]) for i in range(4)]
-            automaton = d.PassageAutomaton(items, window)
+            automaton = d.PassageAutomaton(iter(items), window)
             words = [pick.choice([b"a", b"b", b"c", b"x"]) for _ in range(40)]
             bounds, found = automaton.passages(words)
             hit = {w for a, b in zip(bounds[::2], bounds[1::2]) for w in range(a, b)}
             assert (hit, {automaton.ids[i] for i in found}) == plain_passages(words, items, window)
 
 
+def test_size_of_an_automaton_is_bounded():
+    pick = random.Random(2)
+    words = [b"word%d" % min(int(pick.paretovariate(0.7)), 30_000) for _ in range(60_000)]
+    items = iter([(str(i), words[i:i + 60]) for i in range(0, 60_000, 60)])
+    tracemalloc.start()
+    first = d.PassageAutomaton(items, 13, 4_000_000)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held <= first.size() < 4_100_000
+    assert 0 < len(first.ids) < 1000 and len(first.ids) + sum(1 for _ in items) == 1000
+
+
 ITEM = prose(3, 20, "one two three four five six seven eight nine ten eleven twelve")
 
 
@@ -39,8 +52,8 @@ def items_of(spark):
 
 def test_blocks_of_items_give_the_same_passages(spark):
     docs = documents(spark, [*ODD, (30, prose(4, 50) + " " + ITEM.upper() + ". short, item; nameless thing", "en", "a")])
-    results = [sorted(map(str, d.find_passages(docs, items_of(spark), ["doc_id"], block_words=n).collect()))
-               for n in (1000, 1)]
+    results = [sorted(map(str, d.find_passages(docs, items_of(spark), ["doc_id"], block_bytes=n).collect()))
+               for n in (1_000_000, 1)]
     assert results[0] == results[1]
     row = d.find_passages(docs, items_of(spark), ["doc_id"]).where("row.doc_id = 30").first()
     assert (row.n_words, row.n_hit, row.passages, row.item_ids) == (74, 24, [50, 74], ["q1", "q2"])
