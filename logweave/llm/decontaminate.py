@@ -112,6 +112,7 @@ class PassageAutomaton:
                 self.short[state] = len(self.shorts)
                 self.shorts.append(self.shorts[self.short[above]] + tuple(complete[state].items()))
         self.below = below
+        self.starts = array("i", [self._step(0, word) for word in range(len(self.numbers))])
         place = array("i", self.low)
         self.owners = array("i", bytes(4 * len(ends)))
         for state, owner in zip(ends, owners, strict=True):
@@ -173,7 +174,8 @@ class PassageAutomaton:
 
     def passages(self, words: list[bytes]) -> tuple[list[int], set[int]]:
         """Flat list of passage bounds (first word, word after the last) and the items found."""
-        number, step, link, length = self.numbers.get, self._step, self.link, self.length
+        number, link, length, starts = self.numbers.get, self.link, self.length, self.starts
+        only, to, more = self.word, self.next, self.more
         last_window, short, window = self.last_window, self.short, self.window
         bounds: list[int] = []
         states: set[int] = set()
@@ -184,11 +186,18 @@ class PassageAutomaton:
             if word is None:
                 state = run = 0
                 continue
-            after = step(state, word)
-            while after < 0:  # every numbered word leads on from the first state
+            after = -1
+            while state:
+                if only[state] == word:
+                    after = to[state]
+                elif state in more:
+                    after = more[state].get(word, -1)
+                if after >= 0:
+                    break
                 state = link[state]
                 run = length[state]
-                after = step(state, word)
+            else:
+                after = starts[word]
             state = after
             run += 1
             size = 0
