@@ -10,7 +10,9 @@ records of a day may come in any number of parts.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,20 +44,36 @@ def add_missing(rows: DataFrame, path: str, event_ms: Column, arrived: dt.date)
      .write.mode("append").partitionBy("event_day", "arrival_day").parquet(path))
 
 
+def arrived_on(records: DataFrame, day: dt.date) -> DataFrame:
+    """The records that arrived on a UTC ``day``, dealt out by identity.
+
+    An archive in order of arrival has a day in a few stretches of its files,
+    which few tasks would read and parse.  Copies of a record come together
+    here, so dropping them later needs no other shuffle.
+    """
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    arrived = F.col("timestamp")
+    return (records.where((arrived >= F.lit(start)) & (arrived < F.lit(start + dt.timedelta(days=1))))
+            .repartition(*IDENTITY))
+
+
 def load_arrival_day(service: DataFrame, audit: DataFrame, metrics: DataFrame, root: str, day: dt.date) -> None:
     """Add what arrived on a UTC ``day`` to the tables ``service_logs``, ``audit_events`` and ``datanode_flush``.
 
     The inputs are record tables; only the records of the day are read.  The
-    tables lie in folders of their names under ``root``, times read as UTC.
+    tables lie in folders of their names under ``root``, times read as UTC, and
+    are loaded at the same time.
     """
-    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-    bounds = [F.lit(t) for t in (start, start + dt.timedelta(days=1))]
-    service, audit, metrics = (r.where((F.col("timestamp") >= bounds[0]) & (F.col("timestamp") < bounds[1]))
-                               for r in (service, audit, metrics))
-    add_missing(service_logs_from_records(service, "UTC"), f"{root}/service_logs", F.unix_millis("event_time"), day)
-    add_missing(audit_events_from_records(audit), f"{root}/audit_events", F.col("time"), day)
+    service, audit, metrics = (arrived_on(r, day) for r in (service, audit, metrics))
     flush = datanode_flush(metric_records(only_metric_files(decode_envelopes(metrics)))).select(*FLUSH_COLUMNS)
-    add_missing(flush, f"{root}/datanode_flush", F.col("timestamp"), day)
+    loads = [
+        (service_logs_from_records(service, "UTC"), f"{root}/service_logs", F.unix_millis("event_time"), day),
+        (audit_events_from_records(audit), f"{root}/audit_events", F.col("time"), day),
+        (flush, f"{root}/datanode_flush", F.col("timestamp"), day),
+    ]
+    with ThreadPoolExecutor(len(loads)) as pool:
+        for added in [pool.submit(inheritable_thread_target(add_missing), *load) for load in loads]:
+            added.result()
 
 
 def arrival_days(*records: DataFrame) -> list[dt.date]:
