@@ -4,7 +4,7 @@ WITH samples AS (SELECT DISTINCT topic, "partition", "offset", host, "timestamp"
 ends AS (SELECT host, min(sampled) AS first_at, max(sampled) AS last_at FROM samples GROUP BY host),
 candidates AS (SELECT DISTINCT host, sampled AS c FROM samples JOIN ends USING (host)
                WHERE sampled - first_at >= 86400000 AND last_at - sampled >= 86400000),
-splits AS (SELECT k.host, k.c, avg(v) FILTER (WHERE sampled < c) AS mean_before, avg(v) FILTER (WHERE sampled >= c) AS mean_after,
+splits AS (SELECT k.host, k.c, favg(v) FILTER (WHERE sampled < c) AS mean_before, favg(v) FILTER (WHERE sampled >= c) AS mean_after,
                   var_pop(v) FILTER (WHERE sampled < c) * count(*) FILTER (WHERE sampled < c)
                   + var_pop(v) FILTER (WHERE sampled >= c) * count(*) FILTER (WHERE sampled >= c) AS squares
            FROM candidates k JOIN samples s USING (host) GROUP BY ALL)
