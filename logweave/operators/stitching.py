Shuffle log lines once in stitched_service_logs

Symptom: stitched_service_logs moved the full text of every record through three shuffles, though most lines arrive in one record and need no joining.
Evidence: over 649,671 records (0.05 GB of Parquet) it wrote 270 MB and read 350 MB of shuffle data, and took 691 CPU seconds a GB.
Fix: records are shuffled with their text once, to drop copies; the search for the line that a fragment continues moves only positions and the fragments' own text, and the joined fragments go back to their line where it lies. The header that marks a line is looked for before the shuffle instead of twice after it.
Effect: at 1 GB of input CPU 930 -> 839 s, shuffle 2.81 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3377 -> 3120 s, shuffle 17.34 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 675 -> 772 s, shuffle 2.81 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -24,13 +24,17 @@ def stitched_service_logs(envelopes: DataFrame, tz: str = "+08:00", slice_width:
     """
     source = ["topic", "host", "path"]
     order = ["arrival_time", "partition", "offset"]
-    records = only_log_topics(envelopes).dropDuplicates(IDENTITY)
-    marked = parse_header(records, "message", tz).select(
-        *source, *order, "message", F.when(F.col("__header") != "", F.struct(*order)).alias("start"))
+    marked = parse_header(only_log_topics(envelopes), "message", tz).select(
+        *IDENTITY, F.struct("arrival_time", "host", "path", "message", (F.col("__header") != "").alias("starts")).alias("record"))
+    # With all fields in one column, both uses below read the same shuffle; only fragments take their text further.
+    records = marked.dropDuplicates(IDENTITY).select(*IDENTITY, "record.*")
+    placed = records.select(*source, *order, F.when(~F.col("starts"), F.col("message")).alias("text"),
+                            F.when(F.col("starts"), F.struct(*order)).alias("start"))
     slot = F.floor(F.unix_millis("arrival_time") / F.lit(duration_ms(slice_width)))
-    lines = (with_latest(marked, source, order, slot, "start").where(F.col("latest").isNotNull())
-             .groupBy(*source, "latest")
-             .agg(F.sort_array(F.collect_list(F.struct(*order, "message"))).alias("parts")))
-    whole = lines.select(*source, "latest.*", F.array_join("parts.message", "\n").alias("message"),
-                         F.size("parts").cast("bigint").alias("records"))
+    rest = (with_latest(placed, source, order, slot, "start").where(F.col("start").isNull() & F.col("latest").isNotNull())
+            .groupBy("topic", "latest.partition", "latest.offset")
+            .agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("parts")))
+    whole = records.where("starts").join(rest, IDENTITY, "left").select(
+        *source, "partition", "offset", F.concat_ws("\n", "message", "parts.text").alias("message"),
+        (F.coalesce(F.array_size("parts"), F.lit(0)) + F.lit(1)).cast("bigint").alias("records"))
     return service_logs(whole, tz, None, ["records"])

@@ -138,3 +138,35 @@ def test_summaries_answer_within_their_errors(spark):
 def test_slices_hold_no_record_twice(spark):
     table = decode_envelopes(records(spark, record_rows([envelope(f"{T0:%Y-%m-%d %H:%M:%S},1 [1] - INFO [m:a@1] - x")]) * 2))
     assert [r["records"] for r in stitched_service_logs(table).collect()] == [1]
+
+
+def test_copies_of_fragments_count_once(spark):
+    line = f"{T0:%Y-%m-%d %H:%M:%S},1 [1] - INFO [m:a@1] - "
+    rows = record_rows([envelope(line + "x"), envelope("more"), None, envelope(""), envelope(line + "y")])
+    got = stitched_service_logs(decode_envelopes(records(spark, rows * 2))).orderBy("offset").collect()
+    assert [(r["information"], r["extra_information"], r["records"]) for r in got] == [("x", "\nmore\n", 3), ("y", "", 1)]
+
+
+def shuffled_bytes(df) -> int:
+    """Bytes that the exchanges of an executed plan wrote, before compression."""
+    def walk(node) -> int:
+        name = node.nodeName()
+        if name == "ReusedExchange":
+            return 0
+        if name == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return walk(node.plan())
+        own = node.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(walk(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_whole_lines_are_shuffled_once(spark):
+    lines = [f"{T0:%Y-%m-%d %H:%M:%S},1 [1] - INFO [m:a@1] - {i}" + "\n\tat x.Y" * 1000 for i in range(300)]
+    rows = record_rows([envelope(text) for line in lines for text in (line, "more")])
+    stitched = stitched_service_logs(decode_envelopes(records(spark, rows)))
+    assert sum(map(len, lines)) < shuffled_bytes(stitched) < 1.5 * sum(map(len, lines))
+    assert {r["records"] for r in stitched.collect()} == {2}
